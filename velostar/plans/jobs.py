@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from velostar.config import DEFAULT_CONFIG, MartConfig
 from velostar.operators.incremental import FLOOR_TS
-from velostar.plans import calendar, dimensions, facts, staging
+from velostar.plans import analytics, calendar, checks, dimensions, facts, staging
 from velostar.plans.mart import build_mart
 from velostar.sources.readers import read_checked, read_trips, read_weather
 from velostar.sources.store import Warehouse, scratch_folder
@@ -235,10 +235,9 @@ def mart_build_corrected(
     spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG, root: str | None = None
 ) -> DataFrame:
     """Build the corrected star schema, then run the invariant checks on it."""
-    from velostar.plans.checks import mart_invariants_of
-
     build, _, _ = _mart(spark, source_dir, run_ts, cfg, True, root)
-    failed = [row["check_name"] for row in mart_invariants_of(build.datasets).collect() if not row["passed"]]
+    report = checks.mart_invariants_of(build.datasets, cfg.max_broadcast_rows)
+    failed = [row["check_name"] for row in report.collect() if not row["passed"]]
     if failed:
         raise AssertionError(f"corrected mart fails its invariants: {', '.join(failed)}")
     return build.summary(spark)
@@ -258,3 +257,162 @@ def station_upsert(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartC
     incoming = dim_station(spark, source_dir, run_ts, cfg)
     warehouse = Warehouse(spark, root or scratch_folder(spark, "stations"))
     return warehouse.replace(upsert_by_key(existing, incoming, ["station_id"]), MART, "dim_station")
+
+
+# Corrected datasets, kept lazy, for checks ------------------------------------
+
+def corrected_datasets(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+    """The corrected mart's dimensions and facts, dimensions checkpointed."""
+    ts = resolve_run_ts(spark, source_dir, run_ts)
+    source = trips(spark, source_dir)
+    st = staging.stg_trips(source, ts, cfg)
+    sw = staging.stg_weather(weather(spark, source_dir), ts, cfg)
+    stations = _stored(dimensions.dim_station(spark, staging.stg_stations(source, ts, cfg), ts, cfg))
+    users = _stored(dimensions.dim_user_type(spark, st, ts, cfg, True))
+    weather_dim = _stored(dimensions.dim_weather(spark, sw, ts, cfg))
+    daily = staging.stg_trips_daily(st, sw, ts, cfg, True)
+    return {
+        "dim_station": stations,
+        "dim_user_type": users,
+        "dim_city": dimensions.dim_city(spark, sw, ts, cfg, True),
+        "dim_weather": weather_dim,
+        "dim_date": _stored(calendar.stg_date(spark, ts, cfg)),
+        "fact_trip": facts.fact_trip(st, stations, users, ts, cfg, True),
+        "fact_trips_daily": facts.fact_trips_daily(daily, weather_dim, ts, cfg, True),
+        "stg_trips_daily": daily,
+    }
+
+
+# Checks and monitoring ----------------------------------------------------------
+
+def orphan_fact_keys(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Fact rows and keys of the default mart that match no dimension row, per key kind."""
+    ts = resolve_run_ts(spark, source_dir, run_ts)
+    source = trips(spark, source_dir)
+    st = staging.stg_trips(source, ts, cfg)
+    sw = staging.stg_weather(weather(spark, source_dir), ts, cfg)
+    stations = _stored(dimensions.dim_station(spark, staging.stg_stations(source, ts, cfg), ts, cfg))
+    users = _stored(dimensions.dim_user_type(spark, st, ts, cfg, False))
+    weather_dim = _stored(dimensions.dim_weather(spark, sw, ts, cfg))
+    cal = _stored(calendar.stg_date(spark, ts, cfg))
+    fact = facts.fact_trip(st, stations, users, ts, cfg, False)
+    daily = facts.fact_trips_daily(staging.stg_trips_daily(st, sw, ts, cfg, False), weather_dim, ts, cfg, False)
+    return checks.orphan_fact_keys(spark, fact, daily, stations, users, cal, weather_dim)
+
+
+def mart_invariants(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The invariant checks of the corrected mart, one row per check."""
+    return checks.mart_invariants_of(corrected_datasets(spark, source_dir, run_ts, cfg), cfg.max_broadcast_rows)
+
+
+def dup_flag_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dup_flag_audit(trips(spark, source_dir), weather(spark, source_dir))
+
+
+def load_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.load_quality_report(trips(spark, source_dir), weather(spark, source_dir))
+
+
+def high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = source_dir.rstrip("/")
+    cal = read_checked(spark, f"{base}/calendar_loaded.parquet", schemas.CALENDAR_TARGET)
+    stations = read_checked(spark, f"{base}/station_loaded.parquet", schemas.STATION_DIM)
+    return checks.high_water_marks(trips(spark, source_dir), weather(spark, source_dir), cal, stations)
+
+
+def user_type_forms(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.user_type_forms(trips(spark, source_dir))
+
+
+def duration_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.duration_mismatches(trips(spark, source_dir))
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.late_arrivals(trips(spark, source_dir))
+
+
+# Analytics ------------------------------------------------------------------------
+
+def trip_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.trip_distance(trips(spark, source_dir))
+
+
+def station_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.station_observations(trips(spark, source_dir))
+
+
+def daily_trip_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.daily_trip_rollup(trips(spark, source_dir))
+
+
+def daily_weather_rollup(spark: SparkSession, source_dir: str, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    return analytics.daily_weather_rollup(weather(spark, source_dir), cfg)
+
+
+def condition_means(spark: SparkSession, source_dir: str, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    return analytics.condition_means_of(weather(spark, source_dir), cfg)
+
+
+def weather_condition_labels(spark: SparkSession, source_dir: str, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    return analytics.weather_condition_labels(weather(spark, source_dir), cfg)
+
+
+def trip_calendar_attributes(spark: SparkSession, source_dir: str, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    return analytics.trip_calendar_attributes(trips(spark, source_dir), cfg)
+
+
+def local_load_times(spark: SparkSession, source_dir: str, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    return analytics.local_load_times(trips(spark, source_dir), weather(spark, source_dir), cfg.zone)
+
+
+def station_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.station_daily_activity(trips(spark, source_dir))
+
+
+def top_start_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.top_start_stations(trips(spark, source_dir))
+
+
+def station_pair_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.station_pair_flows(trips(spark, source_dir))
+
+
+def weekly_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.weekly_hour_profile(trips(spark, source_dir))
+
+
+def daily_distinct_bikes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.daily_distinct_bikes(trips(spark, source_dir))
+
+
+def daily_distinct_bikes_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.daily_distinct_bikes_approx(trips(spark, source_dir))
+
+
+def daily_duration_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.daily_duration_quantiles_approx(trips(spark, source_dir))
+
+
+def city_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.city_daily_weather(weather(spark, source_dir))
+
+
+def monthly_user_type_mix(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    ds = corrected_datasets(spark, source_dir, run_ts, cfg)
+    return analytics.monthly_user_type_mix(ds["fact_trip"], ds["dim_user_type"], ds["dim_date"], cfg.max_broadcast_rows)
+
+
+def fiscal_quarter_trips(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    ts, st, stations, user_types = _trip_fact(spark, source_dir, run_ts, cfg, False)
+    fact = facts.trip_fact_rows(st, stations, user_types, cfg, False)
+    cal = _stored(calendar.stg_date(spark, ts, cfg))
+    return analytics.fiscal_quarter_trips(fact, cal, cfg.max_broadcast_rows)
+
+
+def trips_by_weather_condition(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    return analytics.trips_by_weather_condition(stg_trips_daily_corrected(spark, source_dir, run_ts, cfg))
+
+
+def temperature_demand_fit(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    return analytics.temperature_demand_fit(stg_trips_daily_corrected(spark, source_dir, run_ts, cfg))
