@@ -19,17 +19,19 @@ from velostar.operators.lookups import bounded_broadcast
 from velostar.operators.quality import eligible_trips, first_copies, valid_rows
 from velostar.operators.rollups import WEATHER_MEANS, condition_means, trips_by_day, weather_by_day
 
-DISTANCE = haversine_km("start_lat", "start_lng", "end_lat", "end_lng")
+def trip_km():
+    """Great-circle distance between the trip's start and end coordinates."""
+    return haversine_km("start_lat", "start_lng", "end_lat", "end_lng")
 
 
 def trip_distance(trips: DataFrame) -> DataFrame:
     """Great-circle distance of every delivered trip row."""
-    return trips.select("file_name", "row_num", "dup_rank", "start_station_id", "end_station_id", DISTANCE.alias("distance_km"))
+    return trips.select("file_name", "row_num", "dup_rank", "start_station_id", "end_station_id", trip_km().alias("distance_km"))
 
 
 def daily_trip_rollup(trips: DataFrame) -> DataFrame:
     """Per trip day, count, mean duration and mean and total distance of eligible trips."""
-    rows = eligible_trips(trips).select("trip_date", "tripduration_seconds", DISTANCE.alias("distance_km"))
+    rows = eligible_trips(trips).select("trip_date", "tripduration_seconds", trip_km().alias("distance_km"))
     return trips_by_day(rows, duration="tripduration_seconds").select(
         "trip_date", "date_key", "trip_count", "avg_duration_sec", "avg_distance_km", "total_distance_km"
     )
@@ -138,7 +140,7 @@ def station_pair_flows(trips: DataFrame) -> DataFrame:
     return rows.groupBy("start_station_id", "end_station_id").agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg("tripduration_seconds").alias("avg_duration_sec"),
-        F.avg(DISTANCE).alias("avg_distance_km"),
+        F.avg(trip_km()).alias("avg_distance_km"),
     )
 
 

@@ -54,10 +54,10 @@ def calendar_schema(spark: SparkSession) -> T.StructType:
     return stg_date(spark, "1900-01-01 00:00:00").schema
 
 
-def days_to_append(spark: SparkSession, target: DataFrame, run_ts: datetime | str, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Calendar rows after the target's latest ``date_day`` (1900-01-01 when empty)."""
+def calendar_mark(target: DataFrame) -> str:
+    """The target's latest ``date_day`` as text, or 1900-01-01 when it is empty."""
     mark = target.agg(F.coalesce(F.max("date_day"), F.lit(CALENDAR_FLOOR).cast("date")).alias("m")).first()["m"]
-    return rows_after(stg_date(spark, run_ts, cfg), "date_day", mark.isoformat())
+    return mark.isoformat()
 
 
 def extend_calendar(
@@ -70,10 +70,10 @@ def extend_calendar(
     """
     schema = calendar_schema(spark)
     target = _read_target(spark, target_path, schema)
-    mark = target.agg(F.coalesce(F.max("date_day"), F.lit(CALENDAR_FLOOR).cast("date")).alias("m")).first()["m"]
-    new_days = rows_after(stg_date(spark, run_ts, cfg), "date_day", mark.isoformat())
+    mark = calendar_mark(target)
+    new_days = rows_after(stg_date(spark, run_ts, cfg), "date_day", mark)
     new_days.write.mode("append").parquet(target_path)
-    return rows_after(spark.read.schema(schema).parquet(target_path), "date_day", mark.isoformat())
+    return rows_after(spark.read.schema(schema).parquet(target_path), "date_day", mark)
 
 
 def full_calendar(spark: SparkSession, target_path: str, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -93,3 +93,17 @@ def _read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     if not fs.exists(hpath):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def load_calendar(
+    spark: SparkSession, target_path: str, warehouse, run_ts: datetime | str, cfg: MartConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Extend the calendar target, then copy the full calendar to ``MART.dim_date``.
+
+    Returns the rows this run appended.
+    """
+    from velostar.sources.store import MART
+
+    appended = extend_calendar(spark, target_path, run_ts, cfg)
+    warehouse.replace(full_calendar(spark, target_path, cfg), MART, "dim_date")
+    return appended

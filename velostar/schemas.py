@@ -9,12 +9,23 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "string": T.StringType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
 def _schema(spec: str) -> T.StructType:
     """Build a nullable StructType from ``"name type, name type, ..."``."""
     fields = []
     for part in spec.split(","):
         name, type_name = part.split()
-        fields.append(T.StructField(name, T._parse_datatype_string(type_name), True))
+        fields.append(T.StructField(name, _TYPES[type_name], True))
     return T.StructType(fields)
 
 
