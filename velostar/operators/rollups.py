@@ -45,23 +45,36 @@ def _condition_partials(weather: DataFrame) -> DataFrame:
     """Per weather day and upper-cased condition: sums and counts of the measures.
 
     Sums and counts, rather than means, let a day-level summary be combined
-    from these few rows without scanning the weather rows again.
+    from these few rows without scanning the weather rows again. The weather
+    id of the latest load (the greatest id on a tie) is found in two hash
+    aggregations: per day, condition and id first, then over those few rows.
     """
     cond = F.upper(F.coalesce(F.col("weather_condition"), F.lit("UNKNOWN")))
     partial = []
     for src, _ in WEATHER_MEANS:
         partial += [F.sum(src).alias(f"_sum_{src}"), F.count(src).alias(f"_n_{src}")]
-    return (
+    per_id = (
         weather.withColumn("_cond", cond)
-        .groupBy("weather_date", "_cond")
+        .groupBy("weather_date", "_cond", "weather_id")
         .agg(
             F.max("city_id").alias("city_id"),
-            F.max_by("weather_id", "src_load_ts_utc").alias("weather_id"),
             F.count(F.lit(1)).alias("row_count"),
             *partial,
             F.max("src_load_ts_utc").alias("src_load_ts_utc"),
             F.max("src_load_ts_nz").alias("src_load_ts_nz"),
         )
+    )
+    sums = [F.sum(c).alias(c) for c in per_id.columns if c.startswith("_sum_") or c.startswith("_n_")]
+    return (
+        per_id.groupBy("weather_date", "_cond")
+        .agg(
+            F.max("city_id").alias("city_id"),
+            F.max(F.struct("src_load_ts_utc", "weather_id")).getField("weather_id").alias("weather_id"),
+            F.sum("row_count").alias("row_count"),
+            *sums,
+            F.max("src_load_ts_utc").alias("src_load_ts_utc"),
+            F.max("src_load_ts_nz").alias("src_load_ts_nz"),
+        )
         .withColumnRenamed("_cond", "weather_condition")
     )
 
@@ -70,8 +83,8 @@ def weather_by_day(weather: DataFrame) -> DataFrame:
     """Per weather day and upper-cased condition over staged weather rows.
 
     ``city_id`` is the greatest id; ``weather_id`` comes from a row with the
-    latest source load time (any one on ties); means skip NULLs; the UTC and
-    local load-time maxima are taken separately.
+    latest source load time (the greatest id among tied rows); means skip
+    NULLs; the UTC and local load-time maxima are taken separately.
     """
     parts = _condition_partials(weather)
     return parts.select(
