@@ -44,5 +44,5 @@ def upsert_by_key(existing: DataFrame, incoming: DataFrame, keys: Sequence[str])
     The existing rows not replaced are kept unchanged; ``incoming`` should hold
     each key once.
     """
-    kept = existing.join(incoming.select(*keys).distinct(), list(keys), "left_anti")
+    kept = existing.join(incoming.select(*keys).distinct(), list(keys), "left_anti").select(*existing.columns)
     return kept.unionByName(incoming.select(*existing.columns))
