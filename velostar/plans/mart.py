@@ -8,10 +8,14 @@ the dimension lineage. One run time stamps every audit column.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velostar.config import DEFAULT_CONFIG, MartConfig
@@ -40,9 +44,30 @@ class MartBuild:
     layers: dict[str, str] = field(default_factory=dict)
 
     def summary(self, spark: SparkSession) -> DataFrame:
-        """One row per dataset: name, layer and the rows it holds."""
-        rows = [(name, self.layers[name], self.datasets[name].count()) for name in BUILD_ORDER]
-        return spark.createDataFrame(rows, SUMMARY_SCHEMA)
+        """One row per dataset: name, layer and the rows it holds.
+
+        All counts are taken in one Spark job (a union of one-row aggregates)
+        and the thirteen resulting rows are returned as a small table.
+        """
+        counts = [
+            self.datasets[name].agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(name).alias("dataset"), F.lit(self.layers[name]).alias("layer"), "row_count"
+            )
+            for name in BUILD_ORDER
+        ]
+        rows = {r["dataset"]: (r["dataset"], r["layer"], r["row_count"]) for r in reduce(DataFrame.unionByName, counts).collect()}
+        return spark.createDataFrame([rows[name] for name in BUILD_ORDER], SUMMARY_SCHEMA)
+
+
+def _concurrently(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent writes as concurrent Spark jobs and return their results.
+
+    Each task is small next to the cluster, so running them side by side
+    keeps the executors busy instead of idling between sequential jobs.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def build_mart(
@@ -66,30 +91,49 @@ def build_mart(
         out.layers[name] = STAGE
         return out.datasets[name]
 
-    def table(name: str, df: DataFrame) -> DataFrame:
-        out.datasets[name] = warehouse.replace(df, MART, name)
-        out.layers[name] = MART
-        return out.datasets[name]
-
     stg_trips = view("stg_trips", staging.stg_trips(trips, run_ts, cfg))
     stg_weather = view("stg_weather", staging.stg_weather(weather, run_ts, cfg))
     stg_stations = view("stg_stations", staging.stg_stations(trips, run_ts, cfg))
+    warehouse.ensure_layers(STAGE, MART)
 
     calendar_path = warehouse.table_folder(STAGE, "stg_date") + "/data"
-    calendar.extend_calendar(spark, calendar_path, run_ts, cfg)
+
+    def load_calendar() -> DataFrame:
+        calendar.extend_calendar(spark, calendar_path, run_ts, cfg)
+        return warehouse.replace(calendar.full_calendar(spark, calendar_path, cfg), MART, "dim_date")
+
+    dims = _concurrently(
+        {
+            "dim_date": load_calendar,
+            "dim_station": lambda: warehouse.replace(dimensions.dim_station(spark, stg_stations, run_ts, cfg), MART, "dim_station"),
+            "dim_user_type": lambda: warehouse.replace(
+                dimensions.dim_user_type(spark, stg_trips, run_ts, cfg, corrected), MART, "dim_user_type"
+            ),
+            "dim_city": lambda: warehouse.replace(dimensions.dim_city(spark, stg_weather, run_ts, cfg, corrected), MART, "dim_city"),
+            "dim_weather": lambda: warehouse.replace(dimensions.dim_weather(spark, stg_weather, run_ts, cfg), MART, "dim_weather"),
+        }
+    )
+    for name, df in dims.items():
+        out.datasets[name] = df
+        out.layers[name] = MART
     out.datasets["stg_date"] = spark.read.schema(calendar.calendar_schema(spark)).parquet(calendar_path)
     out.layers["stg_date"] = STAGE
-    dim_date = table("dim_date", calendar.full_calendar(spark, calendar_path, cfg))
 
     daily = view("stg_trips_daily", staging.stg_trips_daily(stg_trips, stg_weather, run_ts, cfg, corrected))
     pairs_input = staging.daily_trips(stg_trips) if corrected else daily
-    view("stg_trips_daily_weather", staging.stg_trips_daily_weather(pairs_input, stg_weather, dim_date, run_ts, cfg))
-
-    stations = table("dim_station", dimensions.dim_station(spark, stg_stations, run_ts, cfg))
-    user_types = table("dim_user_type", dimensions.dim_user_type(spark, stg_trips, run_ts, cfg, corrected))
-    table("dim_city", dimensions.dim_city(spark, stg_weather, run_ts, cfg, corrected))
-    weather_dim = table("dim_weather", dimensions.dim_weather(spark, stg_weather, run_ts, cfg))
-
-    table("fact_trip", facts.fact_trip(stg_trips, stations, user_types, run_ts, cfg, corrected))
-    table("fact_trips_daily", facts.fact_trips_daily(daily, weather_dim, run_ts, cfg, corrected))
+    view("stg_trips_daily_weather", staging.stg_trips_daily_weather(pairs_input, stg_weather, dims["dim_date"], run_ts, cfg))
+
+    fact_tables = _concurrently(
+        {
+            "fact_trip": lambda: warehouse.replace(
+                facts.fact_trip(stg_trips, dims["dim_station"], dims["dim_user_type"], run_ts, cfg, corrected), MART, "fact_trip"
+            ),
+            "fact_trips_daily": lambda: warehouse.replace(
+                facts.fact_trips_daily(daily, dims["dim_weather"], run_ts, cfg, corrected), MART, "fact_trips_daily"
+            ),
+        }
+    )
+    for name, df in fact_tables.items():
+        out.datasets[name] = df
+        out.layers[name] = MART
     return out

@@ -65,12 +65,20 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.run_id = run_id or new_run_id()
         self.layers: dict[str, str] = {}
+        self._databases: set[str] = set()
 
     def _database(self, layer: str) -> str:
         db = layer.lower()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root}/{layer}'")
+        if db not in self._databases:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root}/{layer}'")
+            self._databases.add(db)
         return db
 
+    def ensure_layers(self, *layers: str) -> None:
+        """Create the layer databases up front, before concurrent writes use them."""
+        for layer in layers:
+            self._database(layer)
+
     def table_folder(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
