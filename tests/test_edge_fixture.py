@@ -126,7 +126,7 @@ def test_daily_default_values(spark, trips, weather):
     }
 
 
-def test_fact_keys_follow_reference_lookups(spark, trips):
+def test_fact_keys_follow_default_lookups(spark, trips):
     st = staging.stg_trips(trips, RUN_TS)
     stations = dimensions.dim_station(spark, staging.stg_stations(trips, RUN_TS), RUN_TS)
     users = dimensions.dim_user_type(spark, st, RUN_TS)
