@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from velostar.config import DEFAULT_CONFIG, MartConfig
 from velostar.operators.incremental import FLOOR_TS
 from velostar.plans import analytics, calendar, checks, dimensions, facts, staging
-from velostar.plans.mart import build_mart
+from velostar.plans.mart import FACT_TRIP_PARTITIONS, build_mart
 from velostar.sources.readers import read_checked, read_trips, read_weather
 from velostar.sources.store import Warehouse, scratch_folder
 from velostar import schemas
@@ -207,13 +207,18 @@ def append_fact_trip(
     rows = facts.fact_trip(st, stations, user_types, ts, cfg, False)
     store = Warehouse(spark, fact_path)
     if store.exists(fact_path):
-        stored = spark.read.schema(rows.schema).parquet(fact_path)
-        mark = stored.agg(F.max("src_load_ts_utc").alias("m")).first()["m"]
+        mark = stored_fact(spark, fact_path, rows).agg(F.max("src_load_ts_utc").alias("m")).first()["m"]
     else:
         mark = None
     mark_text = mark.isoformat(sep=" ") if mark is not None else FLOOR_TS
-    facts.trips_loaded_after(rows, mark_text).write.mode("append").parquet(fact_path)
-    return facts.trips_loaded_after(spark.read.schema(rows.schema).parquet(fact_path), mark_text)
+    new_rows = facts.trips_loaded_after(rows, mark_text)
+    new_rows.write.mode("append").partitionBy(*FACT_TRIP_PARTITIONS).parquet(fact_path)
+    return facts.trips_loaded_after(stored_fact(spark, fact_path, rows), mark_text)
+
+
+def stored_fact(spark: SparkSession, fact_path: str, like: DataFrame) -> DataFrame:
+    """The stored trip fact (partitioned by day), in the column order of ``like``."""
+    return spark.read.schema(like.schema).parquet(fact_path).select(*like.columns)
 
 
 # Whole builds -----------------------------------------------------------------

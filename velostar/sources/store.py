@@ -88,11 +88,18 @@ class Warehouse:
         self.layers[name] = layer
         return self.spark.table(name)
 
-    def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Store ``df`` as a new version of ``layer.name`` and return the stored table."""
+    def replace(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Store ``df`` as a new version of ``layer.name`` and return the stored table.
+
+        ``partition_by`` writes one folder per value of those columns, so
+        readers that filter on them prune whole folders.
+        """
         db = self._database(layer)
         path = f"{self.table_folder(layer, name)}/v_{self.run_id}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         qualified = f"{db}.{name}"
         if self.spark.catalog.tableExists(qualified):
             kind = self.spark.catalog.getTable(qualified).tableType
@@ -101,7 +108,7 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {qualified}")
         self.spark.catalog.createTable(qualified, path=path, source="parquet")
         self.layers[name] = layer
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Append ``df`` to the incremental table ``layer.name``."""
