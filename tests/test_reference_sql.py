@@ -52,6 +52,8 @@ JOBS = {
     "fiscal_quarter_trips": jobs.fiscal_quarter_trips,
     "monthly_user_type_mix": jobs.monthly_user_type_mix,
     "station_upsert": jobs.station_upsert,
+    "bike_daily_usage": jobs.bike_daily_usage,
+    "station_net_flow": jobs.station_net_flow,
 }
 
 

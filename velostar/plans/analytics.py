@@ -279,3 +279,42 @@ def temperature_demand_fit(daily_corrected: DataFrame) -> DataFrame:
         F.regr_intercept(y, x).alias("intercept_trips"),
         F.regr_r2(y, x).alias("r_squared"),
     )
+
+
+def bike_daily_usage(trips: DataFrame) -> DataFrame:
+    """Per bike and trip day: trips, ride seconds, distance and distinct start stations.
+
+    Eligible trips with a bike and a day. Distinct start stations come from a
+    first grouping by bike, day and station, so both levels aggregate
+    partially and no per-group set is kept.
+    """
+    rows = eligible_trips(trips).where(F.col("bike_id").isNotNull() & F.col("trip_date").isNotNull())
+    per_station = rows.groupBy("bike_id", "trip_date", "start_station_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("tripduration_seconds").alias("secs"),
+        F.sum(trip_km()).alias("km"),
+    )
+    return per_station.groupBy("bike_id", "trip_date").agg(
+        F.sum("n").cast("bigint").alias("trips"),
+        F.sum("secs").cast("bigint").alias("ride_seconds"),
+        F.sum("km").alias("total_distance_km"),
+        F.count("start_station_id").alias("distinct_start_stations"),
+    )
+
+
+def station_net_flow(trips: DataFrame) -> DataFrame:
+    """Per station and day: arrivals minus departures and its running total per station.
+
+    A station that keeps losing bikes needs them brought back; the running
+    total is the window over that station's days, computed on one row per
+    station and day, never on trip rows.
+    """
+    activity = station_daily_activity(trips)
+    net = activity.select(
+        "station_id", "activity_date", "departures", "arrivals",
+        (F.col("arrivals") - F.col("departures")).alias("net_flow"),
+    )
+    running = Window.partitionBy("station_id").orderBy("activity_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return net.withColumn("cumulative_net_flow", F.sum("net_flow").over(running).cast("bigint"))

@@ -421,3 +421,11 @@ def trips_by_weather_condition(spark: SparkSession, source_dir: str, run_ts=None
 
 def temperature_demand_fit(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     return analytics.temperature_demand_fit(stg_trips_daily_corrected(spark, source_dir, run_ts, cfg))
+
+
+def bike_daily_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.bike_daily_usage(trips(spark, source_dir))
+
+
+def station_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.station_net_flow(trips(spark, source_dir))
