@@ -106,7 +106,7 @@ class Warehouse:
             if kind != "EXTERNAL":
                 raise RuntimeError(f"{qualified} is a {kind} table; refusing to drop its data")
             self.spark.sql(f"DROP TABLE {qualified}")
-        self.spark.catalog.createTable(qualified, path=path, source="parquet")
+        self.spark.catalog.createTable(qualified, path=path, source="parquet", schema=df.schema)
         self.layers[name] = layer
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
