@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velostar.config import DEFAULT_CONFIG, UNKNOWN_ID, UNKNOWN_TEXT, MartConfig
@@ -23,6 +23,20 @@ from velostar.operators.quality import unflagged_rows, valid_rows
 from velostar.operators.rollups import WEATHER_MEANS
 from velostar.plans.dimensions import weather_latest_variant
 
+# Inside each stored month folder, trip fact rows are sorted by day.
+FACT_TRIP_SORT = ("date_key",)
+
+
+def fact_trip_layout() -> dict[str, Column]:
+    """Partition column of the stored trip fact: ``trip_month`` (yyyymm) from ``date_key``.
+
+    A month folder holds a size that suits both small and very large loads
+    (a day per folder leaves thousands of tiny folders on small ones), and
+    date-bounded reads prune months, then days through row-group statistics.
+    """
+    return {"trip_month": (F.col("date_key") / F.lit(100)).cast("int")}
+
+
 FACT_TRIP_MEASURES = (
     "trip_date", "start_time", "stop_time", "tripduration_sec", "distance_km", "src_load_ts_utc", "src_load_ts_nz",
 )

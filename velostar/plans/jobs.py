@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from velostar.config import DEFAULT_CONFIG, MartConfig
 from velostar.operators.incremental import FLOOR_TS
 from velostar.plans import analytics, calendar, checks, dimensions, facts, staging
-from velostar.plans.mart import FACT_TRIP_PARTITIONS, build_mart
+from velostar.plans.mart import build_mart
 from velostar.sources.readers import read_checked, read_trips, read_weather
-from velostar.sources.store import Warehouse, scratch_folder
+from velostar.sources.store import Warehouse, scratch_folder, write_partitioned
 from velostar import schemas
 
 RUN_TS_SETTING = "velostar.run_ts"
@@ -212,12 +212,17 @@ def append_fact_trip(
         mark = None
     mark_text = mark.isoformat(sep=" ") if mark is not None else FLOOR_TS
     new_rows = facts.trips_loaded_after(rows, mark_text)
-    new_rows.write.mode("append").partitionBy(*FACT_TRIP_PARTITIONS).parquet(fact_path)
+    store_fact_trip(new_rows, fact_path, "append")
     return facts.trips_loaded_after(stored_fact(spark, fact_path, rows), mark_text)
 
 
+def store_fact_trip(rows: DataFrame, fact_path: str, mode: str) -> None:
+    """Write trip fact rows under ``fact_path`` in the stored layout (month folders)."""
+    write_partitioned(rows, fact_path, mode, facts.fact_trip_layout(), facts.FACT_TRIP_SORT)
+
+
 def stored_fact(spark: SparkSession, fact_path: str, like: DataFrame) -> DataFrame:
-    """The stored trip fact (partitioned by day), in the column order of ``like``."""
+    """The stored trip fact (partitioned by month), in the column order of ``like``."""
     return spark.read.schema(like.schema).parquet(fact_path).select(*like.columns)
 
 

@@ -27,9 +27,6 @@ BUILD_ORDER = (
     "dim_date", "dim_station", "dim_user_type", "dim_city", "dim_weather", "fact_trip", "fact_trips_daily",
 )
 
-# The trip fact is stored one folder per trip day, so date-bounded reads prune.
-FACT_TRIP_PARTITIONS = ("date_key",)
-
 SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("dataset", T.StringType(), False),
@@ -132,7 +129,8 @@ def build_mart(
                 facts.fact_trip(stg_trips, dims["dim_station"], dims["dim_user_type"], run_ts, cfg, corrected),
                 MART,
                 "fact_trip",
-                partition_by=FACT_TRIP_PARTITIONS,
+                partition_by=facts.fact_trip_layout(),
+                sort_by=facts.FACT_TRIP_SORT,
             ),
             "fact_trips_daily": lambda: warehouse.replace(
                 facts.fact_trips_daily(daily, dims["dim_weather"], run_ts, cfg, corrected), MART, "fact_trips_daily"

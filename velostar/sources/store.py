@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 STAGE = "STAGE"
 MART = "MART"
@@ -54,6 +55,32 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/velostar/{purpose}/{new_run_id()}"
 
 
+def clustered(df: DataFrame, partition_by: Mapping[str, Column], sort_by: Sequence[str] = ()) -> DataFrame:
+    """``df`` with derived partition columns, laid out for a partitioned write.
+
+    The rebalance hint groups rows by the partition values and lets adaptive
+    execution cut each group into files of the advisory size: a large value
+    is split over several tasks and small ones are packed together, so a
+    write leaves neither one file per task and value nor one oversized task
+    for a hot value. Rows are sorted by ``sort_by`` inside each file, which
+    keeps Parquet row-group statistics tight for filters on those columns.
+    """
+    names = list(partition_by)
+    return df.withColumns(dict(partition_by)).hint("rebalance", *names).sortWithinPartitions(*names, *sort_by)
+
+
+def write_partitioned(
+    df: DataFrame, path: str, mode: str, partition_by: Mapping[str, Column], sort_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write ``df`` as Parquet under ``path``, one folder per derived partition value.
+
+    Returns the frame that was written (with the partition columns).
+    """
+    stored = clustered(df, partition_by, sort_by)
+    stored.write.mode(mode).partitionBy(*partition_by).parquet(path)
+    return stored
+
+
 class Warehouse:
     """Staging views and stored tables of one mart, under ``root``.
 
@@ -88,27 +115,37 @@ class Warehouse:
         self.layers[name] = layer
         return self.spark.table(name)
 
-    def replace(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    def replace(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        partition_by: Mapping[str, Column] | None = None,
+        sort_by: Sequence[str] = (),
+    ) -> DataFrame:
         """Store ``df`` as a new version of ``layer.name`` and return the stored table.
 
-        ``partition_by`` writes one folder per value of those columns, so
-        readers that filter on them prune whole folders.
+        ``partition_by`` maps derived column names to expressions over ``df``;
+        the table is stored with those columns, one folder per value, so
+        readers that filter on them prune whole folders. The returned frame
+        has the columns of ``df`` only.
         """
         db = self._database(layer)
         path = f"{self.table_folder(layer, name)}/v_{self.run_id}"
-        writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+            stored = write_partitioned(df, path, "errorifexists", partition_by, sort_by)
+        else:
+            stored = df
+            df.write.mode("errorifexists").parquet(path)
         qualified = f"{db}.{name}"
         if self.spark.catalog.tableExists(qualified):
             kind = self.spark.catalog.getTable(qualified).tableType
             if kind != "EXTERNAL":
                 raise RuntimeError(f"{qualified} is a {kind} table; refusing to drop its data")
             self.spark.sql(f"DROP TABLE {qualified}")
-        self.spark.catalog.createTable(qualified, path=path, source="parquet", schema=df.schema)
+        self.spark.catalog.createTable(qualified, path=path, source="parquet", schema=stored.schema)
         self.layers[name] = layer
-        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+        return self.spark.read.schema(stored.schema).parquet(path).select(*df.columns)
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Append ``df`` to the incremental table ``layer.name``."""
