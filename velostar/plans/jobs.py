@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from velostar.config import DEFAULT_CONFIG, MartConfig
 from velostar.operators.incremental import FLOOR_TS
 from velostar.plans import analytics, calendar, checks, dimensions, facts, staging
-from velostar.plans.mart import build_mart
+from velostar.plans.mart import build_mart, run_concurrently
 from velostar.sources.readers import read_checked, read_trips, read_weather
 from velostar.sources.store import Warehouse, scratch_folder, write_partitioned
 from velostar import schemas
@@ -117,6 +117,11 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _stored_together(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Checkpoint independent small intermediates as concurrent Spark jobs."""
+    return run_concurrently({name: (lambda df=df: _stored(df)) for name, df in frames.items()})
+
+
 def dim_station(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     ts = resolve_run_ts(spark, source_dir, run_ts)
     return dimensions.dim_station(spark, staging.stg_stations(trips(spark, source_dir), ts, cfg), ts, cfg)
@@ -164,9 +169,13 @@ def _trip_fact(spark, source_dir, run_ts, cfg, corrected):
     ts = resolve_run_ts(spark, source_dir, run_ts)
     source = trips(spark, source_dir)
     st = staging.stg_trips(source, ts, cfg)
-    stations = _stored(dimensions.dim_station(spark, staging.stg_stations(source, ts, cfg), ts, cfg))
-    user_types = _stored(dimensions.dim_user_type(spark, st, ts, cfg, corrected))
-    return ts, st, stations, user_types
+    dims = _stored_together(
+        {
+            "dim_station": dimensions.dim_station(spark, staging.stg_stations(source, ts, cfg), ts, cfg),
+            "dim_user_type": dimensions.dim_user_type(spark, st, ts, cfg, corrected),
+        }
+    )
+    return ts, st, dims["dim_station"], dims["dim_user_type"]
 
 
 def fact_trip(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -271,22 +280,33 @@ def station_upsert(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartC
 
 # Corrected datasets, kept lazy, for checks ------------------------------------
 
+def _checked_dims(spark, source, st, sw, ts, cfg, corrected):
+    """Station, rider-type and weather dimensions and the calendar, checkpointed side by side."""
+    return _stored_together(
+        {
+            "dim_station": dimensions.dim_station(spark, staging.stg_stations(source, ts, cfg), ts, cfg),
+            "dim_user_type": dimensions.dim_user_type(spark, st, ts, cfg, corrected),
+            "dim_weather": dimensions.dim_weather(spark, sw, ts, cfg),
+            "dim_date": calendar.stg_date(spark, ts, cfg),
+        }
+    )
+
+
 def corrected_datasets(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
     """The corrected mart's dimensions and facts, dimensions checkpointed."""
     ts = resolve_run_ts(spark, source_dir, run_ts)
     source = trips(spark, source_dir)
     st = staging.stg_trips(source, ts, cfg)
     sw = staging.stg_weather(weather(spark, source_dir), ts, cfg)
-    stations = _stored(dimensions.dim_station(spark, staging.stg_stations(source, ts, cfg), ts, cfg))
-    users = _stored(dimensions.dim_user_type(spark, st, ts, cfg, True))
-    weather_dim = _stored(dimensions.dim_weather(spark, sw, ts, cfg))
+    dims = _checked_dims(spark, source, st, sw, ts, cfg, True)
+    stations, users, weather_dim = dims["dim_station"], dims["dim_user_type"], dims["dim_weather"]
     daily = staging.stg_trips_daily(st, sw, ts, cfg, True)
     return {
         "dim_station": stations,
         "dim_user_type": users,
         "dim_city": dimensions.dim_city(spark, sw, ts, cfg, True),
         "dim_weather": weather_dim,
-        "dim_date": _stored(calendar.stg_date(spark, ts, cfg)),
+        "dim_date": dims["dim_date"],
         "fact_trip": facts.fact_trip(st, stations, users, ts, cfg, True),
         "fact_trips_daily": facts.fact_trips_daily(daily, weather_dim, ts, cfg, True),
         "stg_trips_daily": daily,
@@ -301,10 +321,8 @@ def orphan_fact_keys(spark: SparkSession, source_dir: str, run_ts=None, cfg: Mar
     source = trips(spark, source_dir)
     st = staging.stg_trips(source, ts, cfg)
     sw = staging.stg_weather(weather(spark, source_dir), ts, cfg)
-    stations = _stored(dimensions.dim_station(spark, staging.stg_stations(source, ts, cfg), ts, cfg))
-    users = _stored(dimensions.dim_user_type(spark, st, ts, cfg, False))
-    weather_dim = _stored(dimensions.dim_weather(spark, sw, ts, cfg))
-    cal = _stored(calendar.stg_date(spark, ts, cfg))
+    dims = _checked_dims(spark, source, st, sw, ts, cfg, False)
+    stations, users, weather_dim, cal = (dims[n] for n in ("dim_station", "dim_user_type", "dim_weather", "dim_date"))
     fact = facts.fact_trip(st, stations, users, ts, cfg, False)
     daily = facts.fact_trips_daily(staging.stg_trips_daily(st, sw, ts, cfg, False), weather_dim, ts, cfg, False)
     return checks.orphan_fact_keys(spark, fact, daily, stations, users, cal, weather_dim)

@@ -59,7 +59,7 @@ class MartBuild:
         return spark.createDataFrame([rows[name] for name in BUILD_ORDER], SUMMARY_SCHEMA)
 
 
-def _concurrently(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+def run_concurrently(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
     """Run independent writes as concurrent Spark jobs and return their results.
 
     Each task is small next to the cluster, so running them side by side
@@ -102,7 +102,7 @@ def build_mart(
         calendar.extend_calendar(spark, calendar_path, run_ts, cfg)
         return warehouse.replace(calendar.full_calendar(spark, calendar_path, cfg), MART, "dim_date")
 
-    dims = _concurrently(
+    dims = run_concurrently(
         {
             "dim_date": load_calendar,
             "dim_station": lambda: warehouse.replace(dimensions.dim_station(spark, stg_stations, run_ts, cfg), MART, "dim_station"),
@@ -123,7 +123,7 @@ def build_mart(
     pairs_input = staging.daily_trips(stg_trips) if corrected else daily
     view("stg_trips_daily_weather", staging.stg_trips_daily_weather(pairs_input, stg_weather, dims["dim_date"], run_ts, cfg))
 
-    fact_tables = _concurrently(
+    fact_tables = run_concurrently(
         {
             "fact_trip": lambda: warehouse.replace(
                 facts.fact_trip(stg_trips, dims["dim_station"], dims["dim_user_type"], run_ts, cfg, corrected),
