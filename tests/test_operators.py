@@ -127,6 +127,31 @@ def test_fact_append_reruns_append_nothing(spark, sf001, tmp_path):
     assert spark.read.parquet(path).count() == first
 
 
+def test_stored_fact_is_month_folders_sorted_by_day(spark, tmp_path):
+    path = str(tmp_path / "fact")
+    rows = [(20240131, 1), (20240101, 2), (20240215, 3), (20240101, 4), (None, 5), (-1, 6)]
+    fact = spark.createDataFrame(rows, "date_key int, trip int")
+    written = jobs.store_fact_trip(fact, path, "errorifexists")
+    assert written is None
+    folders = sorted(p.name for p in (tmp_path / "fact").iterdir() if p.name.startswith("trip_month="))
+    assert folders == ["trip_month=0", "trip_month=202401", "trip_month=202402", "trip_month=__HIVE_DEFAULT_PARTITION__"]
+    stored = jobs.stored_fact(spark, path, fact)
+    assert stored.columns == ["date_key", "trip"]
+    assert sorted(stored.collect(), key=lambda r: r["trip"]) == sorted(fact.collect(), key=lambda r: r["trip"])
+    january = spark.read.parquet(path).where(F.col("trip_month") == 202401)
+    assert "PartitionFilters: [isnotnull(trip_month" in january._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["date_key"] for r in january.collect()) == [20240101, 20240101, 20240131]
+
+
+def test_partitioned_write_rebalances_before_writing(spark):
+    from velostar.plans import facts
+    from velostar.sources.store import clustered
+
+    df = spark.range(10).select((F.lit(20240101) + F.col("id")).cast("int").alias("date_key"))
+    plan = _plan(clustered(df, facts.fact_trip_layout(), facts.FACT_TRIP_SORT))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan
+
+
 def test_upsert_replaces_only_once_complete(spark, sf001, tmp_path):
     root = str(tmp_path / "wh")
     merged = jobs.station_upsert(spark, sf001, root=root)
