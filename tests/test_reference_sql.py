@@ -54,6 +54,7 @@ JOBS = {
     "station_upsert": jobs.station_upsert,
     "bike_daily_usage": jobs.bike_daily_usage,
     "station_net_flow": jobs.station_net_flow,
+    "trip_days_without_weather": jobs.trip_days_without_weather,
 }
 
 

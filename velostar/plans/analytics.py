@@ -318,3 +318,35 @@ def station_net_flow(trips: DataFrame) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow
     )
     return net.withColumn("cumulative_net_flow", F.sum("net_flow").over(running).cast("bigint"))
+
+
+def trip_days_without_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per month: trip days, those with no valid weather observation, and their trips.
+
+    A trip day with no valid first-copy weather row keeps NULL weather
+    columns in the daily staging and joins no weather key in the daily
+    fact. Counting such days per month shows when a weather load missed
+    days. Both sides are reduced to one row per day before they are joined,
+    so the join sees days, never trip or weather rows.
+    """
+    days = (
+        eligible_trips(trips)
+        .where(F.col("trip_date").isNotNull())
+        .groupBy("trip_date")
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+    covered = (
+        valid_rows(first_copies(weather))
+        .where(F.col("weather_date").isNotNull())
+        .select(F.col("weather_date").alias("_day"))
+        .distinct()
+        .withColumn("_covered", F.lit(True))
+    )
+    gap = F.col("_covered").isNull()
+    flagged = days.join(covered, days["trip_date"] == covered["_day"], "left")
+    return flagged.groupBy(F.trunc("trip_date", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("trip_days"),
+        F.sum(F.when(gap, 1).otherwise(0)).cast("bigint").alias("days_without_weather"),
+        F.sum("trips").cast("bigint").alias("trips"),
+        F.sum(F.when(gap, F.col("trips")).otherwise(0)).cast("bigint").alias("trips_without_weather"),
+    )

@@ -452,3 +452,7 @@ def bike_daily_usage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def station_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.station_net_flow(trips(spark, source_dir))
+
+
+def trip_days_without_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.trip_days_without_weather(trips(spark, source_dir), weather(spark, source_dir))
