@@ -261,3 +261,34 @@ def test_station_latest_uses_hash_aggregation_on_trips(spark, sf001):
     plan = _plan(jobs.stg_stations(spark, sf001))
     above_scan = [line for line in plan.split("FileScan")[0].splitlines() if "Aggregate" in line]
     assert "HashAggregate" in above_scan[-1]
+
+
+def test_latest_by_hot_key_matches_brute_force(spark):
+    from velostar.operators.latest import latest_by
+
+    rng = np.random.default_rng(7)
+    names = ["Hub", "Hub St", None, "Pier"]
+    rows = []
+    for i in range(1200):
+        key = 1 if i % 5 < 2 else (None if i % 97 == 0 else int(rng.integers(2, 40)))
+        order = None if i % 31 == 0 else int(rng.integers(0, 6))
+        name = names[int(rng.integers(0, len(names)))]
+        lat = None if i % 13 == 0 else float(rng.integers(0, 3))
+        rows.append((key, order, name, lat))
+    df = spark.createDataFrame(rows, "station_id int, load_ts int, station_name string, lat double")
+    got = {r["station_id"]: tuple(r) for r in latest_by(df, ["station_id"], "load_ts", ["station_name", "lat"]).collect()}
+
+    def rank(value):
+        return (value is not None, value if value is not None else 0)
+
+    expected = {}
+    for key in {r[0] for r in rows}:
+        group = [r for r in rows if r[0] == key]
+        best = max(group, key=lambda r: (rank(r[1]), rank(r[2]), rank(r[3])))
+        top = max((r[1] for r in group if r[1] is not None), default=None)
+        expected[key] = (key, best[2], best[3], top)
+    assert sum(1 for r in rows if r[0] == 1) / len(rows) >= 0.4
+    assert got == expected
+    plan = _plan(latest_by(df, ["station_id"], "load_ts", ["station_name", "lat"]))
+    first_over_rows = [line for line in plan.split("Scan")[0].splitlines() if "Aggregate" in line or "Window" in line]
+    assert "HashAggregate" in first_over_rows[-1]

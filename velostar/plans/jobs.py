@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.config import DEFAULT_CONFIG, MartConfig
-from velostar.operators.incremental import FLOOR_TS
+from velostar.operators.incremental import FLOOR_TS, upsert_by_key
 from velostar.plans import analytics, calendar, checks, dimensions, facts, staging
 from velostar.plans.mart import build_mart, run_concurrently
 from velostar.sources.readers import read_checked, read_trips, read_weather
-from velostar.sources.store import Warehouse, scratch_folder, write_partitioned
+from velostar.sources.store import MART, Warehouse, scratch_folder, write_partitioned
 from velostar import schemas
 
 RUN_TS_SETTING = "velostar.run_ts"
@@ -269,9 +269,6 @@ def station_upsert(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartC
     their row unchanged. The stored table is replaced only once the merged
     result is completely written.
     """
-    from velostar.operators.incremental import upsert_by_key
-    from velostar.sources.store import MART
-
     existing = read_checked(spark, f"{source_dir.rstrip('/')}/station_loaded.parquet", schemas.STATION_DIM)
     incoming = dim_station(spark, source_dir, run_ts, cfg)
     warehouse = Warehouse(spark, root or scratch_folder(spark, "stations"))
