@@ -55,6 +55,7 @@ JOBS = {
     "bike_daily_usage": jobs.bike_daily_usage,
     "station_net_flow": jobs.station_net_flow,
     "trip_days_without_weather": jobs.trip_days_without_weather,
+    "rider_age_profile": jobs.rider_age_profile,
 }
 
 

@@ -350,3 +350,24 @@ def trip_days_without_weather(trips: DataFrame, weather: DataFrame) -> DataFrame
         F.sum("trips").cast("bigint").alias("trips"),
         F.sum(F.when(gap, F.col("trips")).otherwise(0)).cast("bigint").alias("trips_without_weather"),
     )
+
+
+def rider_age_profile(trips: DataFrame) -> DataFrame:
+    """Trips, mean duration and mean distance by rider age band and gender.
+
+    Age is the trip year minus the birth year. Ages 10 to 99 fall in
+    ten-year bands such as ``20-29``. A missing birth year or trip date, or
+    an age outside that range (placeholder birth years such as 1885), goes
+    to ``unknown``, so every eligible trip is counted exactly once. Gender
+    is kept as delivered, NULL included.
+    """
+    age = F.year("trip_date") - F.col("birth_year")
+    decade = (F.floor(age / 10) * 10).cast("int")
+    band = F.when(
+        age.between(10, 99), F.concat(decade.cast("string"), F.lit("-"), (decade + 9).cast("string"))
+    ).otherwise(F.lit("unknown"))
+    return eligible_trips(trips).groupBy(band.alias("age_band"), "gender").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("tripduration_seconds").alias("avg_duration_sec"),
+        F.avg(trip_km()).alias("avg_distance_km"),
+    )

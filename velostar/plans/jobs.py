@@ -453,3 +453,7 @@ def station_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trip_days_without_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.trip_days_without_weather(trips(spark, source_dir), weather(spark, source_dir))
+
+
+def rider_age_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.rider_age_profile(trips(spark, source_dir))
