@@ -27,18 +27,22 @@ RUN_TS_SETTING = "velostar.run_ts"
 
 
 def trips_path(source_dir: str) -> str:
+    """Path of the trip source table under ``source_dir``."""
     return f"{source_dir.rstrip('/')}/bike_trips.parquet"
 
 
 def weather_path(source_dir: str) -> str:
+    """Path of the weather source table under ``source_dir``."""
     return f"{source_dir.rstrip('/')}/city_weather.parquet"
 
 
 def trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trip source, read with its declared schema checked."""
     return read_trips(spark, trips_path(source_dir))
 
 
 def weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The weather source, read with its declared schema checked."""
     return read_weather(spark, weather_path(source_dir))
 
 
@@ -67,16 +71,19 @@ def read_weather_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stg_trips(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Staged trips: first copies with distance and UTC and local source and build times."""
     ts = resolve_run_ts(spark, source_dir, run_ts)
     return staging.stg_trips(trips(spark, source_dir), ts, cfg)
 
 
 def stg_weather(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Staged weather: first copies with a condition label and UTC and local times."""
     ts = resolve_run_ts(spark, source_dir, run_ts)
     return staging.stg_weather(weather(spark, source_dir), ts, cfg)
 
 
 def stg_stations(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per station on valid first-copy trips, with its latest name and coordinates."""
     ts = resolve_run_ts(spark, source_dir, run_ts)
     return staging.stg_stations(trips(spark, source_dir), ts, cfg)
 
@@ -89,14 +96,17 @@ def _daily(spark, source_dir, run_ts, cfg, corrected):
 
 
 def stg_trips_daily(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Daily trip rollup beside that day's weather, one row per day and weather condition."""
     return _daily(spark, source_dir, run_ts, cfg, False)[3]
 
 
 def stg_trips_daily_corrected(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Daily trip rollup with the day's weather summarised once: one row per trip day."""
     return _daily(spark, source_dir, run_ts, cfg, True)[3]
 
 
 def stg_trips_daily_weather(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each daily trip row paired with every weather condition of its day, calendar days only."""
     ts, _, sw, daily = _daily(spark, source_dir, run_ts, cfg, False)
     return staging.stg_trips_daily_weather(daily, sw, calendar.stg_date(spark, ts, cfg), ts, cfg)
 
@@ -104,6 +114,7 @@ def stg_trips_daily_weather(spark: SparkSession, source_dir: str, run_ts=None, c
 def stg_trips_daily_weather_corrected(
     spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG
 ) -> DataFrame:
+    """One row per calendar day and condition, carrying the day's trip measures once."""
     ts = resolve_run_ts(spark, source_dir, run_ts)
     st = staging.stg_trips(trips(spark, source_dir), ts, cfg)
     sw = staging.stg_weather(weather(spark, source_dir), ts, cfg)
@@ -123,6 +134,7 @@ def _stored_together(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def dim_station(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Station dimension: hashed keys, latest attributes and an unknown member."""
     ts = resolve_run_ts(spark, source_dir, run_ts)
     return dimensions.dim_station(spark, staging.stg_stations(trips(spark, source_dir), ts, cfg), ts, cfg)
 
@@ -133,10 +145,12 @@ def _user_types(spark, source_dir, run_ts, cfg, corrected):
 
 
 def dim_user_type(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rider-type dimension: one hashed row per trimmed, case-sensitive rider type."""
     return _user_types(spark, source_dir, run_ts, cfg, False)
 
 
 def dim_user_type_corrected(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rider-type dimension in trimmed upper-case form, always with an UNKNOWN row."""
     return _user_types(spark, source_dir, run_ts, cfg, True)
 
 
@@ -146,14 +160,17 @@ def _cities(spark, source_dir, run_ts, cfg, corrected):
 
 
 def dim_city(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """City dimension: one row per distinct combination of city attributes, plus an unknown member."""
     return _cities(spark, source_dir, run_ts, cfg, False)
 
 
 def dim_city_corrected(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """City dimension with exactly one row per city id (its latest attributes), plus an unknown member."""
     return _cities(spark, source_dir, run_ts, cfg, True)
 
 
 def dim_weather(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Weather-kind dimension: the latest variant per id, main and description, plus an unknown member."""
     ts = resolve_run_ts(spark, source_dir, run_ts)
     return dimensions.dim_weather(spark, staging.stg_weather(weather(spark, source_dir), ts, cfg), ts, cfg)
 
@@ -179,11 +196,13 @@ def _trip_fact(spark, source_dir, run_ts, cfg, corrected):
 
 
 def fact_trip(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Trip fact: date, station and rider-type keys and measures of every valid, unflagged first-copy trip."""
     ts, st, stations, user_types = _trip_fact(spark, source_dir, run_ts, cfg, False)
     return facts.fact_trip(st, stations, user_types, ts, cfg, False)
 
 
 def fact_trip_corrected(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Trip fact whose station and rider-type keys always resolve to a dimension row."""
     ts, st, stations, user_types = _trip_fact(spark, source_dir, run_ts, cfg, True)
     return facts.fact_trip(st, stations, user_types, ts, cfg, True)
 
@@ -195,10 +214,12 @@ def _daily_fact(spark, source_dir, run_ts, cfg, corrected):
 
 
 def fact_trips_daily(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Daily trip fact: each daily trip-and-weather row with its weather dimension key."""
     return _daily_fact(spark, source_dir, run_ts, cfg, False)
 
 
 def fact_trips_daily_corrected(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Daily trip fact with one row per trip day and a single weather key."""
     return _daily_fact(spark, source_dir, run_ts, cfg, True)
 
 
@@ -331,14 +352,17 @@ def mart_invariants(spark: SparkSession, source_dir: str, run_ts=None, cfg: Mart
 
 
 def dup_flag_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duplicate flags checked against the rows actually present, per content hash and source."""
     return checks.dup_flag_audit(trips(spark, source_dir), weather(spark, source_dir))
 
 
 def load_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source file: delivered, invalid, unknown-validity, first-copy and flagged rows."""
     return checks.load_quality_report(trips(spark, source_dir), weather(spark, source_dir))
 
 
 def high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current high-water mark of each source and stored target, for incremental loads."""
     base = source_dir.rstrip("/")
     cal = read_checked(spark, f"{base}/calendar_loaded.parquet", schemas.CALENDAR_TARGET)
     stations = read_checked(spark, f"{base}/station_loaded.parquet", schemas.STATION_DIM)
@@ -346,89 +370,110 @@ def high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def user_type_forms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw rider type beside its dimension form and its fact lookup form."""
     return checks.user_type_forms(trips(spark, source_dir))
 
 
 def duration_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-copy trips whose reported duration disagrees with a recomputed one."""
     return checks.duration_mismatches(trips(spark, source_dir))
 
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per load day: trip rows that arrived two or more days after the trip, and the largest lag."""
     return checks.late_arrivals(trips(spark, source_dir))
 
 
 # Analytics ------------------------------------------------------------------------
 
 def trip_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Great-circle distance of every delivered trip row."""
     return analytics.trip_distance(trips(spark, source_dir))
 
 
 def station_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Start and end stations of valid first-copy trips, stacked into one list of sightings."""
     return staging.station_observations(trips(spark, source_dir))
 
 
 def daily_trip_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per trip day: count, mean duration and mean and total distance of eligible trips."""
     return analytics.daily_trip_rollup(trips(spark, source_dir))
 
 
 def daily_weather_rollup(spark: SparkSession, source_dir: str, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per day and upper-cased condition of valid first-copy weather: means, latest id and load times."""
     return analytics.daily_weather_rollup(weather(spark, source_dir), cfg)
 
 
 def condition_means(spark: SparkSession, source_dir: str, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per day and condition as labelled: weather means over all first-copy rows."""
     return analytics.condition_means_of(weather(spark, source_dir), cfg)
 
 
 def weather_condition_labels(spark: SparkSession, source_dir: str, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each distinct weather main and description pair with its condition label and count."""
     return analytics.weather_condition_labels(weather(spark, source_dir), cfg)
 
 
 def trip_calendar_attributes(spark: SparkSession, source_dir: str, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Calendar and April-fiscal attributes of every distinct trip date."""
     return analytics.trip_calendar_attributes(trips(spark, source_dir), cfg)
 
 
 def local_load_times(spark: SparkSession, source_dir: str, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each distinct source load time in UTC and in Auckland wall time."""
     return analytics.local_load_times(trips(spark, source_dir), weather(spark, source_dir), cfg.zone)
 
 
 def station_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station and day: departures, arrivals and round trips of eligible trips."""
     return analytics.station_daily_activity(trips(spark, source_dir))
 
 
 def top_start_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten stations with most departures, ranked 1 to 10."""
     return analytics.top_start_stations(trips(spark, source_dir))
 
 
 def station_pair_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Origin-destination matrix: trips, mean duration and mean distance per station pair."""
     return analytics.station_pair_flows(trips(spark, source_dir))
 
 
 def weekly_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and mean duration by ISO weekday and start hour."""
     return analytics.weekly_hour_profile(trips(spark, source_dir))
 
 
 def daily_distinct_bikes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per trip day: the exact number of distinct bikes and the number of trips."""
     return analytics.daily_distinct_bikes(trips(spark, source_dir))
 
 
 def daily_distinct_bikes_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per trip day: an estimate of distinct bikes (HyperLogLog++)."""
     return analytics.daily_distinct_bikes_approx(trips(spark, source_dir))
 
 
 def daily_duration_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per trip day: approximate median, 90th and 99th percentile durations."""
     return analytics.daily_duration_quantiles_approx(trips(spark, source_dir))
 
 
 def city_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per city and day: one weather summary, each observation counted once across languages."""
     return analytics.city_daily_weather(weather(spark, source_dir))
 
 
 def monthly_user_type_mix(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Monthly trips per normalised rider type, with each type's share of the month."""
     ds = corrected_datasets(spark, source_dir, run_ts, cfg)
     return analytics.monthly_user_type_mix(ds["fact_trip"], ds["dim_user_type"], ds["dim_date"], cfg.max_broadcast_rows)
 
 
 def fiscal_quarter_trips(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Trips, distance and mean duration per April-based fiscal quarter."""
     ts, st, stations, user_types = _trip_fact(spark, source_dir, run_ts, cfg, False)
     fact = facts.trip_fact_rows(st, stations, user_types, cfg, False)
     cal = _stored(calendar.stg_date(spark, ts, cfg))
@@ -436,24 +481,30 @@ def fiscal_quarter_trips(spark: SparkSession, source_dir: str, run_ts=None, cfg:
 
 
 def trips_by_weather_condition(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Days, trips and trips per day under each day's dominant weather condition."""
     return analytics.trips_by_weather_condition(stg_trips_daily_corrected(spark, source_dir, run_ts, cfg))
 
 
 def temperature_demand_fit(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Least-squares fit of daily trip counts on daily mean temperature."""
     return analytics.temperature_demand_fit(stg_trips_daily_corrected(spark, source_dir, run_ts, cfg))
 
 
 def bike_daily_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per bike and day: trips, ride seconds, distance and distinct start stations."""
     return analytics.bike_daily_usage(trips(spark, source_dir))
 
 
 def station_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station and day: arrivals minus departures and its running total."""
     return analytics.station_net_flow(trips(spark, source_dir))
 
 
 def trip_days_without_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: trip days without a valid weather observation, and their trips."""
     return analytics.trip_days_without_weather(trips(spark, source_dir), weather(spark, source_dir))
 
 
 def rider_age_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, mean duration and mean distance per rider age band and gender."""
     return analytics.rider_age_profile(trips(spark, source_dir))

@@ -27,7 +27,9 @@ from velostar.functions.labels import weather_condition
 from velostar.functions.timezones import to_local
 from velostar.operators.quality import eligible_trips, first_copies, valid_rows
 from velostar.operators.stacking import stack_station_roles
+from velostar.plans import jobs as batch_jobs
 from velostar.plans.facts import trip_fact_rows
+from velostar.sources.store import MART, Warehouse, scratch_folder
 from velostar.streaming.sinks import read_keyed, upsert_batch
 from velostar.streaming.sources import file_stream
 
@@ -213,8 +215,6 @@ def stream_station_latest(
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    from velostar.sources.store import scratch_folder
-
     root = scratch_folder(spark, name)
     return f"{root}/output", f"{root}/checkpoint"
 
@@ -224,32 +224,33 @@ def _trips_file(source_dir: str) -> str:
 
 
 def stream_trips_staging_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the trip table as a file stream into new folders; returns the staged rows."""
     output, checkpoint = _folders(spark, "stream_trips_staging")
     return stream_trips_staging(spark, _trips_file(source_dir), output, checkpoint)
 
 
 def stream_weather_staging_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the weather table as a file stream into new folders; returns the staged rows."""
     output, checkpoint = _folders(spark, "stream_weather_staging")
     return stream_weather_staging(spark, f"{source_dir.rstrip('/')}/city_weather.parquet", output, checkpoint)
 
 
 def stream_daily_rollup_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintain the daily trip rollup from the trip table as a stream; returns the final rollup."""
     output, checkpoint = _folders(spark, "stream_daily_rollup")
     return stream_daily_rollup(spark, _trips_file(source_dir), output, checkpoint)
 
 
 def stream_station_latest_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintain the latest attributes per station from the trip table as a stream; returns the table."""
     output, checkpoint = _folders(spark, "stream_station_latest")
     return stream_station_latest(spark, _trips_file(source_dir), output, checkpoint)
 
 
 def stream_fact_trip_run(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """Build the two dimensions from the whole trip table, store them, then stream the fact."""
-    from velostar.plans import jobs
-    from velostar.sources.store import MART, Warehouse
-
     output, checkpoint = _folders(spark, "stream_fact_trip")
     warehouse = Warehouse(spark, output.rsplit("/", 1)[0] + "/dims")
-    stations = warehouse.replace(jobs.dim_station(spark, source_dir, run_ts, cfg), MART, "dim_station")
-    user_types = warehouse.replace(jobs.dim_user_type_corrected(spark, source_dir, run_ts, cfg), MART, "dim_user_type")
+    stations = warehouse.replace(batch_jobs.dim_station(spark, source_dir, run_ts, cfg), MART, "dim_station")
+    user_types = warehouse.replace(batch_jobs.dim_user_type_corrected(spark, source_dir, run_ts, cfg), MART, "dim_user_type")
     return stream_fact_trip(spark, _trips_file(source_dir), stations, user_types, output, checkpoint, cfg)
