@@ -129,6 +129,7 @@ def test_fact_append_reruns_append_nothing(spark, sf001, tmp_path):
 
 def test_stored_fact_is_month_folders_sorted_by_day(spark, tmp_path):
     path = str(tmp_path / "fact")
+    # Made-up fact rows for the test: two months, a repeated day, a NULL and a -1 date key.
     rows = [(20240131, 1), (20240101, 2), (20240215, 3), (20240101, 4), (None, 5), (-1, 6)]
     fact = spark.createDataFrame(rows, "date_key int, trip int")
     written = jobs.store_fact_trip(fact, path, "errorifexists")
@@ -266,6 +267,7 @@ def test_station_latest_uses_hash_aggregation_on_trips(spark, sf001):
 def test_latest_by_hot_key_matches_brute_force(spark):
     from velostar.operators.latest import latest_by
 
+    # Made-up station sightings for the test: station 1 holds 40% of the rows.
     rng = np.random.default_rng(7)
     names = ["Hub", "Hub St", None, "Pier"]
     rows = []
