@@ -77,6 +77,26 @@ def test_daily_rollup_upserts_late_rows(spark, sf01, landing, tmp_path):
     assert final.groupBy("trip_date").count().where("count > 1").count() == 0
 
 
+def test_keyed_sink_keeps_recent_versions_of_its_own_run(spark, sf01, tmp_path):
+    source = os.path.join(sf01, "bike_trips.parquet")
+    folder = str(tmp_path / "landing")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def run():
+        return streams.stream_daily_rollup(spark, folder, out, ckpt, max_files_per_trigger=1)
+
+    def batches():
+        return sorted(int(name.split("_")[1]) for name in os.listdir(out) if name.startswith("batch_"))
+
+    _land(source, folder, range(0, 2))
+    run()
+    assert batches() == [0, 1]
+    _land(source, folder, range(2, CHUNKS))
+    final = run()
+    assert batches() == [0, 1, 3, 4, 5]
+    _same(final, analytics.daily_trip_rollup(jobs.trips(spark, sf01)))
+
+
 def test_station_latest_never_regresses(spark, sf01, landing, tmp_path):
     source, folder = landing
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")

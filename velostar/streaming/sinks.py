@@ -6,6 +6,10 @@ its updated keys replaced and marks the folder complete; readers take the
 complete version with the highest batch id. A batch that is re-run after a
 failure writes an identical version, so the table never holds a key twice
 and no earlier version is modified.
+
+A running stream keeps the newest ``keep`` versions it wrote itself and
+removes its older ones, so a stream that runs for months does not pile up
+one folder per micro-batch. Versions left by earlier runs are never touched.
 """
 
 from __future__ import annotations
@@ -17,6 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 VERSION_PREFIX = "batch_"
+# Versions of its own that a running stream keeps: the current one and two
+# before it, for readers still reading them.
+KEEP_VERSIONS = 3
 
 
 def _fs(spark: SparkSession, path: str):
@@ -30,17 +37,15 @@ def latest_version(spark: SparkSession, table_path: str) -> str | None:
     hpath, fs = _fs(spark, table_path)
     if not fs.exists(hpath):
         return None
-    best = None
+    versions = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(VERSION_PREFIX)):
-            continue
-        if not fs.exists(status.getPath().suffix("/_SUCCESS")):
-            continue
-        batch = int(name[len(VERSION_PREFIX):].split("_")[0])
-        if best is None or batch > best[0]:
-            best = (batch, status.getPath().toString())
-    return best[1] if best else None
+        if status.isDirectory() and name.startswith(VERSION_PREFIX):
+            versions.append((int(name[len(VERSION_PREFIX):].split("_")[0]), name, status.getPath()))
+    for _, _, path in sorted(versions, key=lambda v: (v[0], v[1]), reverse=True):
+        if fs.exists(path.suffix("/_SUCCESS")):
+            return path.toString()
+    return None
 
 
 def read_keyed(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
@@ -51,11 +56,16 @@ def read_keyed(spark: SparkSession, table_path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(folder)
 
 
-def upsert_batch(table_path: str, keys: Sequence[str]):
+def upsert_batch(table_path: str, keys: Sequence[str], keep: int = KEEP_VERSIONS):
     """A ``foreachBatch`` function that upserts each batch's rows by ``keys``.
 
-    Keys compare NULL-safely, so a NULL key is one row like any other.
+    Keys compare NULL-safely, so a NULL key is one row like any other. Of the
+    versions this function writes, the newest ``keep`` stay and older ones
+    are removed once a newer one is complete.
     """
+    if keep < 1:
+        raise ValueError("keep must be at least 1")
+    written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -68,5 +78,9 @@ def upsert_batch(table_path: str, keys: Sequence[str]):
         kept = current.join(updated.select(*keys), cond, "left_anti")
         folder = f"{table_path.rstrip('/')}/{VERSION_PREFIX}{batch_id:012d}_{uuid.uuid4().hex[:8]}"
         kept.unionByName(updated).write.mode("errorifexists").parquet(folder)
+        written.append(folder)
+        while len(written) > keep:
+            old_path, fs = _fs(spark, written.pop(0))
+            fs.delete(old_path, True)
 
     return write
