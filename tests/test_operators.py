@@ -127,6 +127,23 @@ def test_fact_append_reruns_append_nothing(spark, sf001, tmp_path):
     assert spark.read.parquet(path).count() == first
 
 
+def test_fact_mark_is_exact_with_stale_or_missing_records(spark, sf001, tmp_path):
+    path = str(tmp_path / "fact")
+    rows = jobs.fact_trip(spark, sf001)
+    times = sorted({r[0] for r in rows.select("src_load_ts_utc").collect() if r[0] is not None})
+    middle, top = times[len(times) // 2], times[-1]
+    cut = F.lit(middle.isoformat(sep=" ")).cast("timestamp_ntz")
+    jobs.store_fact_trip(rows.where(F.col("src_load_ts_utc") <= cut), path, "errorifexists")
+    assert jobs.fact_mark(spark, path, rows) == middle
+    jobs.record_fact_mark(spark, path, times[0])
+    assert jobs.fact_mark(spark, path, rows) == middle
+    jobs.store_fact_trip(rows.where(F.col("src_load_ts_utc") > cut), path, "append")
+    assert jobs.fact_mark(spark, path, rows) == top
+    assert jobs.stored_fact(spark, path, rows).count() == rows.where(F.col("src_load_ts_utc").isNotNull()).count()
+    above = jobs.stored_fact(spark, path, rows).where(F.col("src_load_ts_utc") > cut)
+    assert "GreaterThan(src_load_ts_utc" in _plan(above)
+
+
 def test_stored_fact_is_month_folders_sorted_by_day(spark, tmp_path):
     path = str(tmp_path / "fact")
     # Made-up fact rows for the test: two months, a repeated day, a NULL and a -1 date key.

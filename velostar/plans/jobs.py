@@ -229,23 +229,56 @@ def append_fact_trip(
     """Append to the stored trip fact at ``fact_path`` the trips loaded after its mark.
 
     The mark is the greatest ``src_load_ts_utc`` in the stored fact, read
-    before the run (1900-01-01 when the fact is empty or absent). Returns the
-    appended rows, read back from the fact; a rerun with the new mark
-    appends nothing.
+    before the run (1900-01-01 when the fact is empty or absent; see
+    ``fact_mark``). Returns the appended rows, read back from the fact; a
+    rerun with the new mark appends nothing.
     """
     ts, st, stations, user_types = _trip_fact(spark, source_dir, run_ts, cfg, False)
     rows = facts.fact_trip(st, stations, user_types, ts, cfg, False)
-    store = Warehouse(spark, fact_path)
-    if store.exists(fact_path):
-        mark = stored_fact(spark, fact_path, rows).agg(F.max("src_load_ts_utc").alias("m")).first()["m"]
-    else:
-        mark = None
+    mark = fact_mark(spark, fact_path, rows)
     mark_text = mark.isoformat(sep=" ") if mark is not None else FLOOR_TS
     new_rows = facts.trips_loaded_after(rows, mark_text)
     store_fact_trip(new_rows, fact_path, "append")
+    record_fact_mark(spark, fact_path, fact_mark(spark, fact_path, rows))
     return facts.trips_loaded_after(stored_fact(spark, fact_path, rows), mark_text)
 
 
+# Recorded marks live in a folder whose name the Parquet reader skips.
+MARKS_FOLDER = "_marks"
+
+
+def fact_mark(spark: SparkSession, fact_path: str, like: DataFrame) -> datetime | None:
+    """The greatest ``src_load_ts_utc`` in the stored trip fact, or None when it is empty or absent.
+
+    Each append records the mark it ended with. A recorded mark is only a
+    lower bound: the fact rows above it are read and their maximum taken.
+    Files written before the mark have no row above it, so Parquet
+    row-group statistics skip them and only the newest files are read. If a
+    run stops between its append and its record, the next run reads a little
+    more and gets the same exact mark.
+    """
+    store = Warehouse(spark, fact_path)
+    if not store.exists(fact_path):
+        return None
+    marks_path = f"{fact_path.rstrip('/')}/{MARKS_FOLDER}"
+    recorded = None
+    if store.exists(marks_path):
+        recorded = spark.read.schema("mark timestamp_ntz").parquet(marks_path).agg(F.max("mark")).first()[0]
+    fact = stored_fact(spark, fact_path, like)
+    if recorded is not None:
+        fact = fact.where(F.col("src_load_ts_utc") > F.lit(recorded.isoformat(sep=" ")).cast("timestamp_ntz"))
+    newer = fact.agg(F.max("src_load_ts_utc")).first()[0]
+    return newer if newer is not None else recorded
+
+
+def record_fact_mark(spark: SparkSession, fact_path: str, mark: datetime | None) -> None:
+    """Record ``mark`` as a lower bound for the next ``fact_mark`` read (nothing for None)."""
+    if mark is not None:
+        spark.createDataFrame([(mark,)], "mark timestamp_ntz").write.mode("append").parquet(
+            f"{fact_path.rstrip('/')}/{MARKS_FOLDER}"
+        )
+
+
 def store_fact_trip(rows: DataFrame, fact_path: str, mode: str) -> None:
     """Write trip fact rows under ``fact_path`` in the stored layout (month folders)."""
     write_partitioned(rows, fact_path, mode, facts.fact_trip_layout(), facts.FACT_TRIP_SORT)
