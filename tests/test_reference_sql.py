@@ -1,5 +1,11 @@
-"""Each job matches its reference SQL at sf0.01 and on the odd tables."""
+"""Each job matches its reference SQL at sf0.01, on the odd tables and with a hot group."""
 
+import os
+import shutil
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same
@@ -64,3 +70,47 @@ JOBS = {
 def test_job_matches_reference_sql(spark, request, folder, name):
     source_dir = request.getfixturevalue(folder)
     assert_same(JOBS[name](spark, source_dir), source_dir, reference_sql(name))
+
+
+def _with_hot_group(table: pa.Table, eligible, repeats: int, flagged: int) -> pa.Table:
+    """``table`` plus copies of its first ``eligible`` row: exact repeats and flagged duplicates."""
+    row = table.filter(eligible).slice(0, 1)
+    rank_type = table.schema.field("dup_rank").type
+    copies = [table, pa.concat_tables([row] * repeats)]
+    if flagged:
+        marked = pa.concat_tables([row] * flagged)
+        marked = marked.set_column(
+            marked.schema.get_field_index("dup_rank"), "dup_rank", pa.array(range(2, flagged + 2), type=rank_type)
+        )
+        marked = marked.set_column(
+            marked.schema.get_field_index("is_duplicate"), "is_duplicate", pa.array([True] * flagged)
+        )
+        copies.append(marked)
+    return pa.concat_tables(copies)
+
+
+@pytest.fixture(scope="module")
+def hot_group(tmp_path_factory, sf001):
+    """The sf0.001 tables with one trip and one weather row copied until they hold over a third of their table."""
+    folder = tmp_path_factory.mktemp("hot_group")
+    for name in ("calendar_loaded", "station_loaded"):
+        shutil.copyfile(os.path.join(sf001, f"{name}.parquet"), folder / f"{name}.parquet")
+    # Made-up skew for the test: 500 copies of one real trip row (half exact repeats, half
+    # flagged duplicates) and 200 exact repeats of one real weather row.
+    trips = pq.read_table(os.path.join(sf001, "bike_trips.parquet"))
+    first_valid = pc.and_(pc.equal(trips["dup_rank"], 1), pc.equal(trips["is_valid"], True))
+    eligible = pc.and_(
+        pc.and_(first_valid, pc.equal(trips["is_duplicate"], False)), pc.is_valid(trips["start_station_id"])
+    )
+    hot_trips = _with_hot_group(trips, eligible, 250, 250)
+    pq.write_table(hot_trips, folder / "bike_trips.parquet")
+    weather = pq.read_table(os.path.join(sf001, "city_weather.parquet"))
+    usable = pc.and_(pc.equal(weather["dup_rank"], 1), pc.equal(weather["is_valid"], True))
+    pq.write_table(_with_hot_group(weather, usable, 200, 0), folder / "city_weather.parquet")
+    assert 501 / hot_trips.num_rows > 1 / 3
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql_with_a_hot_group(spark, hot_group, name):
+    assert_same(JOBS[name](spark, hot_group), hot_group, reference_sql(name))
