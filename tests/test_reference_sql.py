@@ -114,3 +114,9 @@ def hot_group(tmp_path_factory, sf001):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql_with_a_hot_group(spark, hot_group, name):
     assert_same(JOBS[name](spark, hot_group), hot_group, reference_sql(name))
+
+
+def test_corrected_mart_invariants_hold_with_a_hot_group(spark, hot_group):
+    report = jobs.mart_invariants(spark, hot_group).collect()
+    assert len(report) == 7
+    assert [r["check_name"] for r in report if not r["passed"]] == []
