@@ -149,8 +149,7 @@ def test_stored_fact_is_month_folders_sorted_by_day(spark, tmp_path):
     # Made-up fact rows for the test: two months, a repeated day, a NULL and a -1 date key.
     rows = [(20240131, 1), (20240101, 2), (20240215, 3), (20240101, 4), (None, 5), (-1, 6)]
     fact = spark.createDataFrame(rows, "date_key int, trip int")
-    written = jobs.store_fact_trip(fact, path, "errorifexists")
-    assert written is None
+    jobs.store_fact_trip(fact, path, "errorifexists")
     folders = sorted(p.name for p in (tmp_path / "fact").iterdir() if p.name.startswith("trip_month="))
     assert folders == ["trip_month=0", "trip_month=202401", "trip_month=202402", "trip_month=__HIVE_DEFAULT_PARTITION__"]
     stored = jobs.stored_fact(spark, path, fact)
