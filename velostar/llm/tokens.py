@@ -74,10 +74,16 @@ class EliasFano:
         return (ones - np.arange(self.n)) << self.low_width | low
 
 
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """Texts cut at spaces, line ends, and before a full stop or comma that ends a word; A-Z lower-cased."""
+    parted = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])([ \n]|$)", r"\1 \2\3")
+    return pc.split_pattern(pc.replace_substring(parted, "\n", " "), " ")
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space and so treats words apart.
+    """Encodes texts. A tokenizer that drops white space and case treats words apart, so each is encoded once for a worker.
 
-    Words are encoded once for each worker. Other tokenizers encode whole texts.
+    Other tokenizers get whole texts.
     """
 
     def __init__(self, file: str):
@@ -85,8 +91,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
-        probe = ["Two words, again\nand  again 12 'tis", "Two", "words,", "again", "and", "again", "12", "'tis"]
-        whole, *words = (x.ids for x in self.tokenizer.encode_batch_fast(probe, add_special_tokens=False))
+        probe = "Two words, again\nand  AGAIN 12. 'Tis so.\nIt's, well."
+        whole, *words = self._encode([probe, *split_words(pa.array([probe])).flatten().to_pylist()])
         self.by_word = whole == sum(words, [])
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self._forget()
@@ -104,7 +110,7 @@ class WordEncoder:
         if not self.by_word:
             found = self._encode(texts.to_pylist())
             return np.fromiter((i for x in found for i in x), kind), np.fromiter(map(len, found), np.int64, len(found))
-        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split_words(texts)
         coded = pc.dictionary_encode(words.flatten())
         distinct = coded.dictionary.to_pylist()
         if len(self.known) + len(distinct) > MAX_WORDS:
@@ -149,8 +155,8 @@ def _write_blocks(file: str, end_id: int, block_ids: int):
         encoder, shard = _encoder(file), TaskContext.get().partitionId()
         before, held, doc_ids, sizes, ids = 0, 0, [], [], []
         for batch in batches:
-            for start in range(0, len(batch), 512):
-                part = batch.slice(start, 512)
+            for start in range(0, len(batch), 2048):
+                part = batch.slice(start, 2048)
                 found, counts = encoder(pc.fill_null(part.column(1), ""))
                 ids.append(np.insert(found, np.cumsum(counts), end_id))
                 sizes.append(counts + 1)
