@@ -12,6 +12,9 @@ from velostar.sources.store import checkpoint_root
 #: The ASCII white space that separates words, as a Java regular-expression class body.
 SPACE = r"\x20\x09-\x0D"
 
+#: Rows of hosts or sources that may be broadcast; more are joined by shuffle.
+MAX_BROADCAST = 100_000
+
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One of the corpus tables (``documents``, ``pages`` ...) under ``sf_dir``."""
@@ -48,3 +51,16 @@ def bind(value: Column, body) -> Column:
     outer expression again for every array element.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def join_counted(rows: DataFrame, keys: DataFrame, on: str, n: str = "n") -> DataFrame:
+    """Inner join of stored ``rows`` with ``keys``, which has one row for each value of ``on`` and its number ``n`` of rows.
+
+    Values held by over one row in 2,000 are joined by broadcast: there are
+    fewer than 2,000 of them at any size. The others are joined by shuffle,
+    where none of them can fill a task.
+    """
+    often = keys.agg((F.sum(n) / 2000).cast("long")).first()[0] or 0
+    hot = F.broadcast(keys.where(F.col(n) > often))
+    rest = rows.join(hot.select(on), on, "left_anti")
+    return rows.join(hot, on).unionByName(rest.join(keys.where(F.col(n) <= often), on))

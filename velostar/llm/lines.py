@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velostar.llm.common import column, fresh, stored
+from velostar.llm.common import column, fresh, join_counted, stored
 
 #: Bits in one block of the filters. A key sets its bits within one block.
 BLOCK_BITS = 1 << 16
@@ -159,9 +159,9 @@ def drop_repeated_lines(
     bitmap = repeated_key_filter(docs, min_chars, bits_per_key, max_filter_mb)
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
     suspects = stored(docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(_suspects(shared, min_chars), "doc_id long, digest binary"))
-    repeated = suspects.groupBy("digest").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= min_docs)
+    repeated = stored(suspects.groupBy("digest").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= min_docs))
     drops = (
-        suspects.join(repeated, "digest").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+        join_counted(suspects, repeated, "digest").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy("doc_id").agg(F.collect_set("digest").alias("digests"))
     )
     owner, digests, kept = (fresh(docs.columns, x) for x in ("owner", "digests", "kept"))

@@ -13,7 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velostar.llm.common import SPACE, column, fresh, stored
+from velostar.llm.common import MAX_BROADCAST, SPACE, column, fresh, stored
+from velostar.operators.lookups import bounded_broadcast
 
 #: Blocks that each source is dealt into; a budget is met to within half a block.
 BLOCKS = 256
@@ -103,7 +104,7 @@ def mix(docs: DataFrame, max_repeats: float | None = None, entropy: float | None
     source without words is passed once. Repeated rows are dealt alike. Input
     columns of the result's names are replaced.
     """
-    plan = source_plan(docs, max_repeats, entropy, budget)
+    plan = bounded_broadcast(stored(source_plan(docs, max_repeats, entropy, budget)), MAX_BROADCAST)
     at, epoch = fresh(docs.columns, "plan"), fresh([*docs.columns, "plan"], "turn")
     packed = plan.select(F.struct("*").alias(at))
     joined = docs.join(packed, docs["source"].eqNullSafe(packed[at]["source"]))

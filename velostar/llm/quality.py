@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velostar.llm.common import SPACE, bind, column, fresh
+from velostar.llm.common import MAX_BROADCAST, SPACE, bind, column, fresh, stored
+from velostar.operators.lookups import bounded_broadcast
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -96,6 +97,6 @@ def judge(assessed: DataFrame, host: str) -> DataFrame:
     Documents without a host form one host. An input column ``kept`` is replaced.
     """
     name, rate = fresh(assessed.columns, "host"), fresh(assessed.columns, "rate")
-    rates = host_rates(assessed, host).select(F.col("host").alias(name), F.col("rate").alias(rate))
+    rates = bounded_broadcast(stored(host_rates(assessed, host).select(F.col("host").alias(name), F.col("rate").alias(rate))), MAX_BROADCAST)
     joined = assessed.join(rates, column(host).eqNullSafe(rates[name]), "left")
     return joined.withColumn("kept", ~F.col("base_failed") & (column(rate) <= MAX_HOST_RATE)).drop(name, rate)

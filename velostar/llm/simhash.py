@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velostar.llm.common import column, fresh, stored
+from velostar.llm.common import column, fresh, join_counted, stored
 from velostar.llm.graph import components
 
 #: Shingles whose bits are counted at once, which bounds the memory for very long texts.
@@ -188,12 +188,12 @@ def near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     smallest unless its whole group has none.
     """
     prints = stored(docs.select("doc_id", fingerprint_column(F.col("text"), shingle).alias("fp")))
-    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("least")))
+    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")))
     roots = components(close_pairs(distinct.select("fp"), distance))
-    rooted = distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
+    rooted = distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "n", "least", F.coalesce("root", "fp").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = rooted.join(smallest, "root").select("fp", "component_id")
-    return prints.join(groups, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    groups = stored(rooted.join(smallest, "root").select("fp", "n", "component_id"))
+    return join_counted(prints, groups, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
