@@ -127,33 +127,50 @@ def test_fact_append_reruns_append_nothing(spark, sf001, tmp_path):
     assert spark.read.parquet(path).count() == first
 
 
-def test_fact_mark_is_exact_with_stale_or_missing_records(spark, sf001, tmp_path):
+def test_a_stopped_fact_load_is_made_good(spark, sf001, tmp_path):
     path = str(tmp_path / "fact")
     rows = jobs.fact_trip(spark, sf001)
     times = sorted({r[0] for r in rows.select("src_load_ts_utc").collect() if r[0] is not None})
-    middle, top = times[len(times) // 2], times[-1]
-    cut = F.lit(middle.isoformat(sep=" ")).cast("timestamp_ntz")
-    jobs.store_fact_trip(rows.where(F.col("src_load_ts_utc") <= cut), path, "errorifexists")
-    assert jobs.fact_mark(spark, path, rows) == middle
-    jobs.record_fact_mark(spark, path, times[0])
-    assert jobs.fact_mark(spark, path, rows) == middle
-    jobs.store_fact_trip(rows.where(F.col("src_load_ts_utc") > cut), path, "append")
-    assert jobs.fact_mark(spark, path, rows) == top
-    assert jobs.stored_fact(spark, path, rows).count() == rows.where(F.col("src_load_ts_utc").isNotNull()).count()
+    cut = F.lit(times[len(times) // 2].isoformat(sep=" ")).cast("timestamp_ntz")
+    jobs.store_fact_trip(rows.where(F.col("src_load_ts_utc") <= cut), path)
+    assert jobs.fact_mark(spark, path) == times[len(times) // 2]
+    # A load that stopped: some of its newest rows are there, but it was never listed.
+    rows.where(F.col("src_load_ts_utc") > cut).sample(0.5, seed=1).write.parquet(f"{path}/load=stopped/trip_month=202701")
+    jobs.append_fact_trip(spark, sf001, path)
+    assert jobs.fact_mark(spark, path) == times[-1]
+    known = rows.where(F.col("src_load_ts_utc").isNotNull()).drop("fact_load_ts_utc", "fact_load_ts_nz")
+    stored = jobs.stored_fact(spark, path, rows).select(known.columns)
+    assert stored.count() == known.count() and stored.exceptAll(known).count() == 0
     above = jobs.stored_fact(spark, path, rows).where(F.col("src_load_ts_utc") > cut)
     assert "GreaterThan(src_load_ts_utc" in _plan(above)
 
 
+def test_calendar_days_arrive_in_one_file(spark, tmp_path):
+    calendar.extend_calendar(spark, str(tmp_path / "calendar"), "2027-01-05 00:00:00")
+    assert len(list((tmp_path / "calendar").glob("part-*"))) == 1
+
+
+def test_every_file_and_named_table_is_checked(spark, sf001, tmp_path):
+    good = spark.read.parquet(f"{sf001}/bike_trips.parquet").limit(20)
+    for name, bad in {"lacks": good.drop("load_ts"), "retypes": good.withColumn("gender", F.col("gender").cast("string"))}.items():
+        good.coalesce(1).write.parquet(str(tmp_path / name))
+        bad.coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+        with pytest.raises(SchemaMismatch):
+            read_trips(spark, str(tmp_path / name))
+    good.write.mode("overwrite").saveAsTable("trips_by_name")
+    assert read_trips(spark, "trips_by_name").count() == 20
+
+
 def test_stored_fact_is_month_folders_sorted_by_day(spark, tmp_path):
     path = str(tmp_path / "fact")
     # Made-up fact rows for the test: two months, a repeated day, a NULL and a -1 date key.
     rows = [(20240131, 1), (20240101, 2), (20240215, 3), (20240101, 4), (None, 5), (-1, 6)]
-    fact = spark.createDataFrame(rows, "date_key int, trip int")
-    jobs.store_fact_trip(fact, path, "errorifexists")
-    folders = sorted(p.name for p in (tmp_path / "fact").iterdir() if p.name.startswith("trip_month="))
+    fact = spark.createDataFrame(rows, "date_key int, trip int").withColumn("src_load_ts_utc", F.lit(None).cast("timestamp_ntz"))
+    jobs.store_fact_trip(fact, path)
+    folders = sorted(p.name for p in (tmp_path / "fact").glob("load=*/trip_month=*"))
     assert folders == ["trip_month=0", "trip_month=202401", "trip_month=202402", "trip_month=__HIVE_DEFAULT_PARTITION__"]
     stored = jobs.stored_fact(spark, path, fact)
-    assert stored.columns == ["date_key", "trip"]
+    assert stored.columns == ["date_key", "trip", "src_load_ts_utc"]
     assert sorted(stored.collect(), key=lambda r: r["trip"]) == sorted(fact.collect(), key=lambda r: r["trip"])
     january = spark.read.parquet(path).where(F.col("trip_month") == 202401)
     assert "PartitionFilters: [isnotnull(trip_month" in january._jdf.queryExecution().executedPlan().toString()

@@ -86,7 +86,7 @@ def test_keyed_sink_keeps_recent_versions_of_its_own_run(spark, sf01, tmp_path):
         return streams.stream_daily_rollup(spark, folder, out, ckpt, max_files_per_trigger=1)
 
     def batches():
-        return sorted(int(name.split("_")[1]) for name in os.listdir(out) if name.startswith("batch_"))
+        return sorted(int(name.split("_")[1]) for name in os.listdir(out) if name.startswith("version_"))
 
     _land(source, folder, range(0, 2))
     run()

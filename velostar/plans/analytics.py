@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velostar.config import DEFAULT_CONFIG, MartConfig
+from velostar.config import DEFAULT_CONFIG, UNKNOWN_TEXT, MartConfig
 from velostar.functions.calendar import date_key, day_of_week_iso, fiscal_quarter, fiscal_year
 from velostar.functions.geo import haversine_km
-from velostar.functions.labels import weather_condition
+from velostar.functions.labels import corrected_user_type_form, weather_condition
 from velostar.functions.timezones import to_local
 from velostar.operators.lookups import bounded_broadcast
-from velostar.operators.quality import eligible_trips, first_copies, valid_rows
+from velostar.operators.quality import eligible_trips, first_copies, unflagged_rows, valid_rows
 from velostar.operators.rollups import WEATHER_MEANS, condition_means, trips_by_day, weather_by_day
 
 def trip_km():
@@ -216,26 +216,25 @@ def city_daily_weather(weather: DataFrame) -> DataFrame:
     )
 
 
-def monthly_user_type_mix(fact: DataFrame, user_types: DataFrame, calendar: DataFrame, max_rows: int) -> DataFrame:
-    """Monthly trips per rider type from the corrected trip fact, with monthly shares.
+def monthly_user_type_mix(trips: DataFrame, calendar: DataFrame, max_rows: int) -> DataFrame:
+    """Monthly eligible trips per rider type in the corrected dimension's form, with monthly shares.
 
-    The fact is reduced to (day, rider key) counts before it meets the two
-    small dimensions.
+    Trips are reduced to (day, rider type) counts before they meet the calendar.
     """
-    per_day = fact.groupBy("date_key", "user_type_sk").agg(F.count(F.lit(1)).alias("n"))
-    types = bounded_broadcast(user_types.select("user_type_sk", "user_type"), max_rows)
+    rider = F.coalesce(corrected_user_type_form("user_type"), F.lit(UNKNOWN_TEXT)).alias("user_type")
+    per_day = eligible_trips(trips).groupBy(date_key("trip_date").alias("date_key"), rider).agg(F.count(F.lit(1)).alias("n"))
     cal = bounded_broadcast(calendar.select("date_key", "year_num", "month_num"), max_rows)
     monthly = (
-        per_day.join(types, "user_type_sk", "inner").join(cal, "date_key", "inner")
+        per_day.join(cal, "date_key", "inner")
         .groupBy("year_num", "month_num", "user_type").agg(F.sum("n").cast("bigint").alias("trips"))
     )
     month_total = F.sum("trips").over(Window.partitionBy("year_num", "month_num"))
     return monthly.select("year_num", "month_num", "user_type", "trips", (F.col("trips") / month_total).alias("share"))
 
 
-def fiscal_quarter_trips(fact: DataFrame, calendar: DataFrame, max_rows: int) -> DataFrame:
-    """Trips, total distance and mean duration per fiscal quarter of the calendar."""
-    per_day = fact.groupBy("date_key").agg(
+def fiscal_quarter_trips(staged_trips: DataFrame, calendar: DataFrame, max_rows: int) -> DataFrame:
+    """Eligible trips, total distance and mean duration per fiscal quarter of the calendar."""
+    per_day = unflagged_rows(valid_rows(staged_trips)).groupBy(date_key("trip_date").alias("date_key")).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("distance_km").alias("dist"),
         F.sum("tripduration_sec").alias("dur"),

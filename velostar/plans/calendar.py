@@ -66,13 +66,14 @@ def extend_calendar(
     """Append the missing later days to the calendar at ``target_path``.
 
     Returns the appended rows, read back from the target. Rows already in the
-    target, and their ``dw_load_ts``, are left as they are.
+    target, and their ``dw_load_ts``, are left as they are. The new days are
+    one file, so a run that stops leaves all of them or none.
     """
     schema = calendar_schema(spark)
     target = _read_target(spark, target_path, schema)
     mark = calendar_mark(target)
     new_days = rows_after(stg_date(spark, run_ts, cfg), "date_day", mark)
-    new_days.write.mode("append").parquet(target_path)
+    new_days.coalesce(1).write.mode("append").parquet(target_path)
     return rows_after(spark.read.schema(schema).parquet(target_path), "date_day", mark)
 
 

@@ -89,15 +89,13 @@ def mart_invariants_of(datasets: dict[str, DataFrame], max_broadcast_rows: int =
         .join(station_keys.withColumn("_e", F.lit(1)), F.col("end_station_sk") == F.col("_sk"), "left")
         .join(user_keys.withColumn("_u", F.lit(1)), F.col("user_type_sk") == F.col("_uk"), "left")
     )
-    unresolved = resolved.agg(
-        F.sum(F.when(F.col("_s").isNull() | F.col("_e").isNull() | F.col("_u").isNull(), 1).otherwise(0)).alias(
-            "bad_rows"
-        )
-    )
+    lost = F.col("_s").isNull() | F.col("_e").isNull() | F.col("_u").isNull()
+    trips = resolved.agg(F.count_if(lost).alias("bad_rows"), F.count(F.lit(1)).alias("n")).checkpoint()  # one pass over the fact
+    unresolved = trips.select("bad_rows")
     dates = datasets["dim_date"].agg(
         (F.datediff(F.max("date_day"), F.min("date_day")) + 1 - F.count_distinct("date_day")).alias("bad_rows")
     )
-    rows_and_counts = fact.select(F.lit(1).alias("_row"), F.lit(0).cast("bigint").alias("_count")).unionByName(
+    rows_and_counts = trips.select(F.col("n").alias("_row"), F.lit(0).cast("bigint").alias("_count")).unionByName(
         datasets["fact_trips_daily"].select(F.lit(0).alias("_row"), F.col("trip_count").cast("bigint").alias("_count"))
     )
     totals = rows_and_counts.agg(F.abs(F.sum("_count") - F.sum("_row")).alias("bad_rows"))

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.config import DEFAULT_CONFIG, MartConfig
-from velostar.operators.incremental import FLOOR_TS, upsert_by_key
+from velostar.operators.incremental import FLOOR_TS, rows_after, upsert_by_key
 from velostar.plans import analytics, calendar, checks, dimensions, facts, staging
 from velostar.plans.mart import build_mart, run_concurrently
 from velostar.sources.readers import read_checked, read_trips, read_weather
-from velostar.sources.store import MART, Warehouse, scratch_folder, write_partitioned
+from velostar.sources.store import MART, Warehouse, checkpoint_root, new_run_id, scratch_folder, write_partitioned
 from velostar import schemas
 
 RUN_TS_SETTING = "velostar.run_ts"
@@ -125,6 +125,7 @@ def stg_trips_daily_weather_corrected(
 
 def _stored(df: DataFrame) -> DataFrame:
     """Cut the lineage of a small intermediate so that sizing it is cheap."""
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -182,9 +183,8 @@ def weather_id_latest_variant(spark: SparkSession, source_dir: str, run_ts=None,
 
 # Facts ----------------------------------------------------------------------
 
-def _trip_fact(spark, source_dir, run_ts, cfg, corrected):
-    ts = resolve_run_ts(spark, source_dir, run_ts)
-    source = trips(spark, source_dir)
+def _keyed_trips(spark, source, ts, cfg, corrected):
+    """Staged trips of ``source`` with the stations and rider types that occur in them."""
     st = staging.stg_trips(source, ts, cfg)
     dims = _stored_together(
         {
@@ -192,7 +192,12 @@ def _trip_fact(spark, source_dir, run_ts, cfg, corrected):
             "dim_user_type": dimensions.dim_user_type(spark, st, ts, cfg, corrected),
         }
     )
-    return ts, st, dims["dim_station"], dims["dim_user_type"]
+    return st, dims["dim_station"], dims["dim_user_type"]
+
+
+def _trip_fact(spark, source_dir, run_ts, cfg, corrected):
+    ts = resolve_run_ts(spark, source_dir, run_ts)
+    return ts, *_keyed_trips(spark, trips(spark, source_dir), ts, cfg, corrected)
 
 
 def fact_trip(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -228,65 +233,59 @@ def append_fact_trip(
 ) -> DataFrame:
     """Append to the stored trip fact at ``fact_path`` the trips loaded after its mark.
 
-    The mark is the greatest ``src_load_ts_utc`` in the stored fact, read
-    before the run (1900-01-01 when the fact is empty or absent; see
-    ``fact_mark``). Returns the appended rows, read back from the fact; a
-    rerun with the new mark appends nothing.
+    The mark is the greatest ``src_load_ts_utc`` of the fact's complete loads
+    (1900-01-01 when it has none). Only trips above it are read: their keys are
+    hashes of their own stations and rider types, so the dimensions of these
+    trips give the same keys as those of all trips. Returns the appended rows,
+    read back from the fact; a rerun with the new mark appends nothing.
     """
-    ts, st, stations, user_types = _trip_fact(spark, source_dir, run_ts, cfg, False)
-    rows = facts.fact_trip(st, stations, user_types, ts, cfg, False)
-    mark = fact_mark(spark, fact_path, rows)
+    ts = resolve_run_ts(spark, source_dir, run_ts)
+    mark = fact_mark(spark, fact_path)
     mark_text = mark.isoformat(sep=" ") if mark is not None else FLOOR_TS
-    new_rows = facts.trips_loaded_after(rows, mark_text)
-    store_fact_trip(new_rows, fact_path, "append")
-    record_fact_mark(spark, fact_path, fact_mark(spark, fact_path, rows))
+    source = rows_after(trips(spark, source_dir), "load_ts", mark_text)
+    st, stations, user_types = _keyed_trips(spark, source, ts, cfg, False)
+    rows = facts.fact_trip(st, stations, user_types, ts, cfg, False)
+    store_fact_trip(rows, fact_path)
     return facts.trips_loaded_after(stored_fact(spark, fact_path, rows), mark_text)
 
 
-# Recorded marks live in a folder whose name the Parquet reader skips.
-MARKS_FOLDER = "_marks"
+# Complete loads are listed in a folder whose name the Parquet reader skips.
+LOADS_FOLDER = "_loads"
 
 
-def fact_mark(spark: SparkSession, fact_path: str, like: DataFrame) -> datetime | None:
-    """The greatest ``src_load_ts_utc`` in the stored trip fact, or None when it is empty or absent.
+def complete_loads(spark: SparkSession, fact_path: str) -> dict[str, datetime | None]:
+    """The loads of the stored trip fact that ended, with the greatest ``src_load_ts_utc`` of each."""
+    listed = f"{fact_path.rstrip('/')}/{LOADS_FOLDER}"
+    if not Warehouse(spark, fact_path).exists(listed):
+        return {}
+    return {row["load"]: row["mark"] for row in spark.read.schema("load string, mark timestamp_ntz").parquet(listed).collect()}
 
-    Each append records the mark it ended with. A recorded mark is only a
-    lower bound: the fact rows above it are read and their maximum taken.
-    Files written before the mark have no row above it, so Parquet
-    row-group statistics skip them and only the newest files are read. If a
-    run stops between its append and its record, the next run reads a little
-    more and gets the same exact mark.
-    """
-    store = Warehouse(spark, fact_path)
-    if not store.exists(fact_path):
-        return None
-    marks_path = f"{fact_path.rstrip('/')}/{MARKS_FOLDER}"
-    recorded = None
-    if store.exists(marks_path):
-        recorded = spark.read.schema("mark timestamp_ntz").parquet(marks_path).agg(F.max("mark")).first()[0]
-    fact = stored_fact(spark, fact_path, like)
-    if recorded is not None:
-        fact = fact.where(F.col("src_load_ts_utc") > F.lit(recorded.isoformat(sep=" ")).cast("timestamp_ntz"))
-    newer = fact.agg(F.max("src_load_ts_utc")).first()[0]
-    return newer if newer is not None else recorded
 
+def fact_mark(spark: SparkSession, fact_path: str) -> datetime | None:
+    """The greatest ``src_load_ts_utc`` in the stored trip fact, or None when it is empty or absent."""
+    return max((mark for mark in complete_loads(spark, fact_path).values() if mark is not None), default=None)
 
-def record_fact_mark(spark: SparkSession, fact_path: str, mark: datetime | None) -> None:
-    """Record ``mark`` as a lower bound for the next ``fact_mark`` read (nothing for None)."""
-    if mark is not None:
-        spark.createDataFrame([(mark,)], "mark timestamp_ntz").write.mode("append").parquet(
-            f"{fact_path.rstrip('/')}/{MARKS_FOLDER}"
-        )
 
+def store_fact_trip(rows: DataFrame, fact_path: str) -> None:
+    """Add trip fact rows under ``fact_path`` as one load, in month folders.
 
-def store_fact_trip(rows: DataFrame, fact_path: str, mode: str) -> None:
-    """Write trip fact rows under ``fact_path`` in the stored layout (month folders)."""
-    write_partitioned(rows, fact_path, mode, facts.fact_trip_layout(), facts.FACT_TRIP_SORT)
+    The load is listed once all its files are there. A run that stops before
+    that leaves files that no reader takes, and the next run loads their rows.
+    """
+    spark, load = rows.sparkSession, new_run_id()
+    folder = f"{fact_path.rstrip('/')}/load={load}"
+    write_partitioned(rows, folder, "errorifexists", facts.fact_trip_layout(), facts.FACT_TRIP_SORT)
+    mark = spark.read.schema(rows.schema).parquet(folder).agg(F.max("src_load_ts_utc")).first()[0]
+    entry = spark.createDataFrame([(load, mark)], "load string, mark timestamp_ntz")
+    entry.coalesce(1).write.mode("append").parquet(f"{fact_path.rstrip('/')}/{LOADS_FOLDER}")
 
 
 def stored_fact(spark: SparkSession, fact_path: str, like: DataFrame) -> DataFrame:
-    """The stored trip fact (partitioned by month), in the column order of ``like``."""
-    return spark.read.schema(like.schema).parquet(fact_path).select(*like.columns)
+    """The complete loads of the stored trip fact, in the column order of ``like``."""
+    folders = [f"{fact_path.rstrip('/')}/load={load}" for load in complete_loads(spark, fact_path)]
+    if not folders:
+        return spark.createDataFrame([], like.schema)
+    return spark.read.schema(like.schema).option("basePath", fact_path).parquet(*folders).select(*like.columns)
 
 
 # Whole builds -----------------------------------------------------------------
@@ -324,7 +323,7 @@ def station_upsert(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartC
     result is completely written.
     """
     existing = read_checked(spark, f"{source_dir.rstrip('/')}/station_loaded.parquet", schemas.STATION_DIM)
-    incoming = dim_station(spark, source_dir, run_ts, cfg)
+    incoming = _stored(dim_station(spark, source_dir, run_ts, cfg))
     warehouse = Warehouse(spark, root or scratch_folder(spark, "stations"))
     return warehouse.replace(upsert_by_key(existing, incoming, ["station_id"]), MART, "dim_station")
 
@@ -501,16 +500,14 @@ def city_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_user_type_mix(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """Monthly trips per normalised rider type, with each type's share of the month."""
-    ds = corrected_datasets(spark, source_dir, run_ts, cfg)
-    return analytics.monthly_user_type_mix(ds["fact_trip"], ds["dim_user_type"], ds["dim_date"], cfg.max_broadcast_rows)
+    days = calendar.stg_date(spark, FLOOR_TS, cfg)
+    return analytics.monthly_user_type_mix(trips(spark, source_dir), _stored(days), cfg.max_broadcast_rows)
 
 
 def fiscal_quarter_trips(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """Trips, distance and mean duration per April-based fiscal quarter."""
-    ts, st, stations, user_types = _trip_fact(spark, source_dir, run_ts, cfg, False)
-    fact = facts.trip_fact_rows(st, stations, user_types, cfg, False)
-    cal = _stored(calendar.stg_date(spark, ts, cfg))
-    return analytics.fiscal_quarter_trips(fact, cal, cfg.max_broadcast_rows)
+    days = calendar.stg_date(spark, FLOOR_TS, cfg)
+    return analytics.fiscal_quarter_trips(staging.stg_trips(trips(spark, source_dir), FLOOR_TS, cfg), _stored(days), cfg.max_broadcast_rows)
 
 
 def trips_by_weather_condition(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:

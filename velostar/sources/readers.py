@@ -1,13 +1,15 @@
 """Source readers that enforce a declared schema.
 
 Spark fills a declared column that a Parquet file lacks with NULLs. These
-readers instead compare the file schema (read from the footer, no data scan)
+readers instead compare each file's schema (read from the footer, no data scan)
 with the declaration and fail on a missing column or a different type, then
 project the declared columns in declared order.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -34,10 +36,21 @@ def check_schema(actual: T.StructType, declared: T.StructType, where: str) -> No
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
-def read_checked(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
-    """Read Parquet at ``path`` and return exactly the declared columns, checked."""
-    df = spark.read.parquet(path)
-    check_schema(df.schema, declared, path)
+def read_checked(spark: SparkSession, source: str, declared: T.StructType) -> DataFrame:
+    """Exactly the declared columns of ``source``: a Parquet path, which has a slash, or a catalog table's name.
+
+    Every file's own schema is checked, since Spark would fill a column that
+    one of them lacks with NULLs. Each footer is read in a small Spark job of
+    its own, several at a time.
+    """
+    df = spark.read.parquet(source) if "/" in source else spark.table(source)
+    check_schema(df.schema, declared, source)
+    files = df.inputFiles()
+    if len(files) > 1:
+        with ThreadPoolExecutor(16) as pool:
+            for file, schema in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+                partitions = [f for f in df.schema.fields if f"/{f.name}=" in file]
+                check_schema(T.StructType([*schema.fields, *partitions]), declared, file)
     return df.select(*[df[f.name] for f in declared.fields])
 
 

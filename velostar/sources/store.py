@@ -138,12 +138,15 @@ class Warehouse:
             stored = df
             df.write.mode("errorifexists").parquet(path)
         qualified = f"{db}.{name}"
-        if self.spark.catalog.tableExists(qualified):
-            kind = self.spark.catalog.getTable(qualified).tableType
-            if kind != "EXTERNAL":
-                raise RuntimeError(f"{qualified} is a {kind} table; refusing to drop its data")
+        if not self.spark.catalog.tableExists(qualified):
+            self.spark.catalog.createTable(qualified, path=path, source="parquet", schema=stored.schema)
+        elif (kind := self.spark.catalog.getTable(qualified).tableType) != "EXTERNAL":
+            raise RuntimeError(f"{qualified} is a {kind} table; refusing to replace its data")
+        elif self.spark.table(qualified).schema == stored.schema:
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+        else:  # a changed schema needs a new entry; the old version's files stay
             self.spark.sql(f"DROP TABLE {qualified}")
-        self.spark.catalog.createTable(qualified, path=path, source="parquet", schema=stored.schema)
+            self.spark.catalog.createTable(qualified, path=path, source="parquet", schema=stored.schema)
         self.layers[name] = layer
         return self.spark.read.schema(stored.schema).parquet(path).select(*df.columns)
 

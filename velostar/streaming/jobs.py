@@ -29,7 +29,7 @@ from velostar.operators.quality import eligible_trips, first_copies, valid_rows
 from velostar.operators.stacking import stack_station_roles
 from velostar.plans import jobs as batch_jobs
 from velostar.plans.facts import trip_fact_rows
-from velostar.sources.store import MART, Warehouse, scratch_folder
+from velostar.sources.store import scratch_folder
 from velostar.streaming.sinks import read_keyed, upsert_batch
 from velostar.streaming.sources import file_stream
 
@@ -250,7 +250,13 @@ def stream_station_latest_run(spark: SparkSession, source_dir: str) -> DataFrame
 def stream_fact_trip_run(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """Build the two dimensions from the whole trip table, store them, then stream the fact."""
     output, checkpoint = _folders(spark, "stream_fact_trip")
-    warehouse = Warehouse(spark, output.rsplit("/", 1)[0] + "/dims")
-    stations = warehouse.replace(batch_jobs.dim_station(spark, source_dir, run_ts, cfg), MART, "dim_station")
-    user_types = warehouse.replace(batch_jobs.dim_user_type_corrected(spark, source_dir, run_ts, cfg), MART, "dim_user_type")
-    return stream_fact_trip(spark, _trips_file(source_dir), stations, user_types, output, checkpoint, cfg)
+    dims = {
+        "dim_station": batch_jobs.dim_station(spark, source_dir, run_ts, cfg),
+        "dim_user_type": batch_jobs.dim_user_type_corrected(spark, source_dir, run_ts, cfg),
+    }
+    stored = []
+    for name, dim in dims.items():  # files of this run alone; the mart's tables stay as they are
+        path = f"{output.rsplit('/', 1)[0]}/{name}"
+        dim.write.parquet(path)
+        stored.append(spark.read.schema(dim.schema).parquet(path))
+    return stream_fact_trip(spark, _trips_file(source_dir), *stored, output, checkpoint, cfg)

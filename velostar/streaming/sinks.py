@@ -1,11 +1,12 @@
 """Sinks for streaming jobs: appended files, and keyed tables upserted per batch.
 
 A keyed table is a series of complete versions, one per micro-batch, each in
-its own folder named by batch id. A batch writes the previous version with
-its updated keys replaced and marks the folder complete; readers take the
-complete version with the highest batch id. A batch that is re-run after a
-failure writes an identical version, so the table never holds a key twice
-and no earlier version is modified.
+its own folder, numbered onwards from the versions that the table has. A batch
+writes the previous version with its updated keys replaced and marks the folder
+complete; readers take the complete version with the highest number, also after
+a stream starts anew with an empty checkpoint. A batch that is re-run after a
+failure writes an identical version, so the table never holds a key twice and
+no earlier version is modified.
 
 A running stream keeps the newest ``keep`` versions it wrote itself and
 removes its older ones, so a stream that runs for months does not pile up
@@ -20,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-VERSION_PREFIX = "batch_"
+VERSION_PREFIX = "version_"
 # Versions of its own that a running stream keeps: the current one and two
 # before it, for readers still reading them.
 KEEP_VERSIONS = 3
@@ -48,6 +49,11 @@ def latest_version(spark: SparkSession, table_path: str) -> str | None:
     return None
 
 
+def _next_number(spark: SparkSession, table_path: str) -> int:
+    newest = latest_version(spark, table_path)
+    return int(newest.rsplit(VERSION_PREFIX, 1)[1].split("_")[0]) + 1 if newest else 0
+
+
 def read_keyed(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
     """The current rows of a keyed table (empty before its first batch)."""
     folder = latest_version(spark, table_path)
@@ -76,7 +82,7 @@ def upsert_batch(table_path: str, keys: Sequence[str], keep: int = KEEP_VERSIONS
             test = current[k].eqNullSafe(updated[k])
             cond = test if cond is None else cond & test
         kept = current.join(updated.select(*keys), cond, "left_anti")
-        folder = f"{table_path.rstrip('/')}/{VERSION_PREFIX}{batch_id:012d}_{uuid.uuid4().hex[:8]}"
+        folder = f"{table_path.rstrip('/')}/{VERSION_PREFIX}{_next_number(spark, table_path):012d}_{uuid.uuid4().hex[:8]}"
         kept.unionByName(updated).write.mode("errorifexists").parquet(folder)
         written.append(folder)
         while len(written) > keep:
