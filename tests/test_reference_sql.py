@@ -62,6 +62,9 @@ JOBS = {
     "station_net_flow": jobs.station_net_flow,
     "trip_days_without_weather": jobs.trip_days_without_weather,
     "rider_age_profile": jobs.rider_age_profile,
+    "dim_station_history": jobs.dim_station_history,
+    "hourly_station_occupancy": jobs.hourly_station_occupancy,
+    "bike_relocations": jobs.bike_relocations,
 }
 
 

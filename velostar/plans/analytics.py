@@ -7,7 +7,7 @@ few resulting rows, so no trip row is shuffled to meet a dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostar.config import DEFAULT_CONFIG, UNKNOWN_TEXT, MartConfig
@@ -16,7 +16,7 @@ from velostar.functions.geo import haversine_km
 from velostar.functions.labels import corrected_user_type_form, weather_condition
 from velostar.functions.timezones import to_local
 from velostar.operators.lookups import bounded_broadcast
-from velostar.operators.quality import eligible_trips, first_copies, unflagged_rows, valid_rows
+from velostar.operators.quality import eligible_trips, first_copies, require_key, unflagged_rows, valid_rows
 from velostar.operators.rollups import WEATHER_MEANS, condition_means, trips_by_day, weather_by_day
 
 def trip_km():
@@ -319,6 +319,47 @@ def station_net_flow(trips: DataFrame) -> DataFrame:
     return net.withColumn("cumulative_net_flow", F.sum("net_flow").over(running).cast("bigint"))
 
 
+def hourly_station_occupancy(trips: DataFrame) -> DataFrame:
+    """Per station and clock hour: departures, arrivals, their difference and its total since midnight.
+
+    A departure counts in the hour of its start time and an arrival in the
+    hour of its stop time. A side without a station or time is left out. The
+    running total is taken over a station's hours of one day.
+    """
+    def side(station: str, time: str, departures: int) -> Column:
+        hour = F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+        return F.struct(
+            F.col(station).alias("station_id"), hour.alias("hour_start"),
+            F.lit(departures).alias("dep"), F.lit(1 - departures).alias("arr"),
+        )
+
+    sides = F.array(side("start_station_id", "start_time", 1), side("end_station_id", "stop_time", 0))
+    hours = require_key(eligible_trips(trips).select(F.inline(sides)), ["station_id", "hour_start"]).groupBy("station_id", "hour_start").agg(
+        F.sum("dep").alias("departures"), F.sum("arr").alias("arrivals")
+    )
+    changes = hours.withColumn("bikes_change", F.col("arrivals") - F.col("departures"))
+    today = Window.partitionBy("station_id", F.to_date("hour_start")).orderBy("hour_start")
+    return changes.withColumn("change_since_midnight", F.sum("bikes_change").over(today))
+
+
+def bike_relocations(trips: DataFrame) -> DataFrame:
+    """Bikes found at another station than where their last ride ended: moved by truck or workshop.
+
+    Flagged duplicates stay, so that no ride is missing from a bike's path,
+    and equal rides count once. They are merged before the window, which then
+    sorts the rides that one bike can make. A ride without a station stays in
+    the path, so nothing is inferred across it.
+    """
+    ride = ["bike_id", "start_time", "stop_time", "start_station_id", "end_station_id"]
+    rides = require_key(valid_rows(first_copies(trips)), ride[:3]).select(*ride).distinct()
+    path = Window.partitionBy("bike_id").orderBy(*ride[1:])
+    moves = rides.select(
+        "bike_id", F.col("end_station_id").alias("from_station_id"), F.lead("start_station_id").over(path).alias("to_station_id"),
+        F.col("stop_time").alias("left_at"), F.lead("start_time").over(path).alias("found_at"),
+    )
+    return moves.where("from_station_id != to_station_id and found_at >= left_at")
+
+
 def trip_days_without_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Per month: trip days, those with no valid weather observation, and their trips.
 

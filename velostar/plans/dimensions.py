@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velostar.config import DEFAULT_CONFIG, UNKNOWN_ID, UNKNOWN_TEXT, MartConfig
@@ -20,7 +20,8 @@ from velostar.functions.timezones import run_ts_literal, to_local
 from velostar.operators.audit import with_audit
 from velostar.operators.latest import top_per_key
 from velostar.operators.lookups import keep_latest_per_key, with_unknown
-from velostar.operators.quality import require_key
+from velostar.operators.quality import first_copies, require_key, valid_rows
+from velostar.operators.stacking import stack_station_roles
 
 CITY_ATTRS = ("city_id", "city_name", "city_findname", "country", "city_lat", "city_lon", "city_zoom")
 WEATHER_ATTRS = ("weather_id", "weather_main", "weather_desc", "weather_icon", "weather_condition")
@@ -55,6 +56,29 @@ def dim_station(spark: SparkSession, stations: DataFrame, run_ts: datetime | str
     )
 
 
+def dim_station_history(trips: DataFrame) -> DataFrame:
+    """One row per period in which a station kept its name and place.
+
+    A station's state on a day is the (name, lat, lon) that most of its trip
+    ends show, on a tie the greatest. Names are compared trimmed and in upper
+    case. Sightings are counted per state before any window, which sees one
+    row per station and day. A period lasts until the day before the next one.
+    """
+    sightings = stack_station_roles(require_key(valid_rows(first_copies(trips)), ["trip_date"]), carry=("trip_date",))
+    named = require_key(sightings, ["station_name", "lat", "lon"]).withColumn("station_name", F.upper(F.trim("station_name", F.lit(" "))))
+    seen = named.groupBy("station_id", "trip_date", "station_name", "lat", "lon").agg(F.count(F.lit(1)).alias("n"))
+    days = seen.groupBy("station_id", "trip_date").agg(F.max(F.struct("n", "station_name", "lat", "lon")).alias("best")).select(
+        "station_id", "trip_date", F.struct("best.station_name", "best.lat", "best.lon").alias("state")
+    )
+    in_order = Window.partitionBy("station_id").orderBy("trip_date")
+    starts = days.withColumn("before", F.lag("state").over(in_order)).where(~F.col("state").eqNullSafe(F.col("before")))
+    following = F.lead("trip_date").over(in_order)
+    return starts.select(
+        text_key("station_id").alias("station_sk"), "station_id", "state.station_name", "state.lat", "state.lon",
+        F.col("trip_date").alias("valid_from"), F.date_sub(following, 1).alias("valid_to"), following.isNull().alias("is_current"),
+    )
+
+
 def dim_user_type(
     spark: SparkSession, staged_trips: DataFrame, run_ts: datetime | str, cfg: MartConfig = DEFAULT_CONFIG, corrected: bool = False
 ) -> DataFrame:

@@ -140,6 +140,12 @@ def dim_station(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConf
     return dimensions.dim_station(spark, staging.stg_stations(trips(spark, source_dir), ts, cfg), ts, cfg)
 
 
+def dim_station_history(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store the station dimension with history: one row per period in which a station kept its name and place."""
+    warehouse = Warehouse(spark, root or scratch_folder(spark, "stations"))
+    return warehouse.replace(dimensions.dim_station_history(trips(spark, source_dir)), MART, "dim_station_history")
+
+
 def _user_types(spark, source_dir, run_ts, cfg, corrected):
     ts = resolve_run_ts(spark, source_dir, run_ts)
     return dimensions.dim_user_type(spark, staging.stg_trips(trips(spark, source_dir), ts, cfg), ts, cfg, corrected)
@@ -530,6 +536,16 @@ def station_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.station_net_flow(trips(spark, source_dir))
 
 
+def hourly_station_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station and hour: the change in bikes present, to time rebalancing runs within the day."""
+    return analytics.hourly_station_occupancy(trips(spark, source_dir))
+
+
+def bike_relocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bikes moved between rides: each ride that starts elsewhere than where the bike was left."""
+    return analytics.bike_relocations(trips(spark, source_dir))
+
+
 def trip_days_without_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month: trip days without a valid weather observation, and their trips."""
     return analytics.trip_days_without_weather(trips(spark, source_dir), weather(spark, source_dir))
