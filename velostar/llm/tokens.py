@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 #: Every so many documents the position of an end in the upper bits is stored.
 SAMPLE = 64
 #: Distinct words whose ids a worker remembers between batches.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 600_000
+#: Text encoded at once, in bytes; the arrays for its words take many times that.
+SLICE_BYTES = 2 << 20
 
 BLOCKS = "shard int, before long, n_ids long, id_bytes int, doc_ids array<bigint>, low_width int, low binary, high binary, samples binary, ids binary"
 
@@ -155,12 +157,13 @@ def _write_blocks(file: str, end_id: int, block_ids: int):
         encoder, shard = _encoder(file), TaskContext.get().partitionId()
         before, held, doc_ids, sizes, ids = 0, 0, [], [], []
         for batch in batches:
-            for start in range(0, len(batch), 2048):
-                part = batch.slice(start, 2048)
-                found, counts = encoder(pc.fill_null(part.column(1), ""))
+            texts = pc.fill_null(batch.column(1), "")
+            starts = np.flatnonzero(np.diff(np.cumsum(np.asarray(pc.binary_length(texts), np.int64)) // SLICE_BYTES, prepend=-1))
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                found, counts = encoder(texts.slice(start, end - start))
                 ids.append(np.insert(found, np.cumsum(counts), end_id))
                 sizes.append(counts + 1)
-                doc_ids += part.column(0).to_pylist()
+                doc_ids += batch.column(0).slice(start, end - start).to_pylist()
                 held += len(ids[-1])
                 if held >= block_ids:
                     yield _block(shard, before, doc_ids, sizes, ids, encoder.id_bytes)
