@@ -107,6 +107,13 @@ def test_fingerprints_and_groups(docs):
     assert {r["doc_id"] for r in kept.collect()} == {x for x in least.values()}
 
 
+def test_only_copies_are_dropped_where_ids_are_missing_or_shared(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(50)) for x in "abcd")
+    rows = [(5, a), (7, a), (3, b), (5, b), (None, b), (None, c), (None, d), (9, d)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"), 3, 3)
+    assert Counter(map(tuple, kept.collect())) == Counter([(5, a), (3, b), (None, c), (9, d)])
+
+
 @pytest.mark.parametrize("distance", [0, 1, 3, 6])
 def test_all_close_fingerprints_are_found(spark, distance):
     base = [xxhash.xxh64_intdigest(str(i)) for i in range(40)]

@@ -174,6 +174,10 @@ def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
     return probes.join(index, (probes["part"] == index["part"]) & (probes["key"] == index["key"]) & near).select("a", "b")
 
 
+def _hex(print_: Column) -> Column:
+    return F.lower(F.lpad(F.hex(print_), 16, "0"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` and ``component_id``.
 
@@ -193,15 +197,18 @@ def near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     rooted = distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "n", "least", F.coalesce("root", "fp").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     groups = stored(rooted.join(smallest, "root").select("fp", "n", "component_id"))
-    return join_counted(prints, groups, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return join_counted(prints, groups, "fp").select("doc_id", _hex(F.col("fp")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     """``docs`` with one document for each group of near-duplicates: that of the smallest doc_id.
 
-    A doc_id names a document, so rows that share it stay or go together. Rows
+    Each row is judged by the group of its own text, also where rows share a
+    doc_id. Rows of one group that share its smallest doc_id all stay. Rows
     without a doc_id stay only if nothing in their group has one.
     """
     groups = near_duplicates(docs, shingle, distance)
-    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(fresh(docs.columns, "dropped"))).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(column(dropped.columns[0])), "left_anti")
+    own, doc_id, text = (fresh(docs.columns, name) for name in ("own_print", "dropped_id", "dropped_print"))
+    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(doc_id), F.col("fingerprint").alias(text)).distinct()
+    printed = docs.withColumn(own, _hex(fingerprint_column(F.col("text"), shingle)))
+    return printed.join(dropped, printed["doc_id"].eqNullSafe(column(doc_id)) & (column(own) == column(text)), "left_anti").drop(own)
