@@ -201,8 +201,23 @@ def test_licences_are_found(spark):
     assert found[100] == {"MIT"} and not {101, 102, 103, 104, 105} & found.keys()
 
 
+def test_short_templates_are_found_within_texts(spark):
+    filler = " ".join(f"filler{i}" for i in range(300))
+    texts = [f"{filler}\nPublic domain. {filler}", "public DOMAIN", f"{filler} CC0", "domain public", "public", "all rights", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    templates = {"public": "Public domain", "zero": "CC0", "four": "No rights reserved here", "none": "..."}
+    assert {(r["doc_id"], r["licence"]) for r in licences.licence_matches(docs, templates).collect()} == {(0, "public"), (1, "public"), (2, "zero")}
+    assert licences.licence_matches(docs, {"none": "..."}).count() == licences.licence_matches(docs, {"none": ""}).count() == 0
+
+
 def test_licences_in_the_documents(spark, odd):
-    notices = {k: v for k, v in licences.TEMPLATES.items() if k.endswith("notice")}
+    notices = {
+        "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.", "All rights reserved notice": "All rights reserved.",
+        "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.", "MIT notice": "Released under the MIT License.",
+        "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
+    }
     docs = spark.read.parquet(f"{odd}/documents.parquet")
+    held = {x for r in docs.collect() for x in (r["text"] or "").split("\n") if re.search("licen[sc]e|rights reserved", x, re.I) and len(x) < 100}
+    assert held == set(notices.values())
     expected = {(r["doc_id"], k) for r in docs.collect() for k, v in notices.items() if v in (r["text"] or "")}
     assert expected and {(r["doc_id"], r["licence"]) for r in queries.licence_scan(spark, odd).collect()} == expected

@@ -56,24 +56,29 @@ TEMPLATES = {
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "All rights reserved notice": "All rights reserved.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 
 
-def shingle_hashes(text: Column) -> Column:
-    """Hashes of the 5-word shingles in order; words are runs of letters and digits, lower-cased.
+def words_of(text: Column) -> Column:
+    """Runs of letters and digits, lower-cased."""
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
-    A text of fewer words, but not none, is one shingle.
-    """
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
-    def hashed(w: Column) -> Column:
-        last = F.greatest(F.size(w) - SHINGLE, F.lit(0))
+def shingle_hashes(text: Column, sizes: list[int]) -> Column:
+    """For each of ``sizes`` an array with the hashes of the text's shingles of so many words, in order.
+
+    A text of fewer words, but not none, is one shingle. Its hash is that of a
+    shingle of just these words.
+    """
+    def hashed(w: Column, size: int) -> Column:
+        last = F.greatest(F.size(w) - size, F.lit(0))
         return F.when(F.size(w) == 0, F.array().cast("array<bigint>")).otherwise(
-            F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(SHINGLE))))
+            F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(size))))
         )
 
-    return bind(words, hashed)
+    return bind(words_of(text), lambda w: F.array(*(hashed(w, size) for size in sizes)))
 
 
 def minima(hashes: Column) -> Column:
@@ -85,8 +90,9 @@ def minima(hashes: Column) -> Column:
 
 
 def template_chunks(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
-    """Chunks of the templates: ``licence``, its ``shingles``, chunk ``start``, ``length`` and ``minima``."""
-    whole = spark.createDataFrame(list(templates.items()), "licence string, body string").select("licence", shingle_hashes(F.col("body")).alias("shingles"))
+    """Chunks of the templates: ``licence``, ``words`` in a shingle, all its ``shingles``, chunk ``start``, ``length`` and ``minima``."""
+    bodies, body = spark.createDataFrame(list(templates.items()), "licence string, body string"), F.col("body")
+    whole = bodies.select("licence", F.least(F.size(words_of(body)), F.lit(SHINGLE)).alias("words"), shingle_hashes(body, [SHINGLE])[0].alias("shingles"))
     cut = whole.select("*", F.explode(F.sequence(F.lit(0), F.greatest(F.size("shingles") - 1, F.lit(0)), F.lit(CHUNK))).alias("start"))
     chunk = F.slice("shingles", F.col("start") + 1, F.lit(CHUNK))
     return cut.where(F.size("shingles") > 0).select("*", F.size(chunk).alias("length"), minima(chunk).alias("minima"))
@@ -98,7 +104,9 @@ def licence_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> D
     A template is held if 80% of its shingles stand in a stretch of the text of
     about one and a half times its length. ``containment`` is the largest such
     share, and ``at`` the first shingle (from 0) of the first window that found
-    it. Texts without a licence, null and empty ones among them, have no row.
+    it. A template of fewer than five words is one shingle, and is compared with
+    the text's shingles of as many words.
+    Texts without a licence, null and empty ones among them, have no row.
     Rows that share a doc_id, or have none, count as one document. Other columns
     don't matter.
 
@@ -107,12 +115,13 @@ def licence_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> D
     """
     chunks = template_chunks(docs.sparkSession, templates)
     anchors = chunks.select("*", F.explode(F.array_distinct("minima")).alias("least"))
-    keys = [row["least"] for row in anchors.select("least").distinct().collect()]  # as few as the caller's templates have shingles
+    found = anchors.select("least", "words").distinct().collect()  # as few as the caller's templates have shingles
+    keys, sizes = [row["least"] for row in found], sorted({row["words"] for row in found}) or [SHINGLE]
     reach = 3 * max([1, *(len(t.split()) for t in templates.values())])
 
     hashes = F.col("hashes")
     places = F.filter(F.transform(hashes, lambda h, i: F.when(h.isin(keys), i)), lambda i: i.isNotNull())
-    hits = docs.select("doc_id", shingle_hashes(F.col("text")).alias("hashes")).select("doc_id", "hashes", F.explode(places).alias("i"))
+    hits = docs.select("doc_id", F.explode(shingle_hashes(F.col("text"), sizes)).alias("hashes")).select("doc_id", "hashes", F.explode(places).alias("i"))
     first = F.greatest(F.col("i") - reach, F.lit(0))
     nearby = hits.select("doc_id", "i", first.alias("first"), hashes[F.col("i")].alias("least"), F.slice(hashes, first + 1, F.lit(2 * reach)).alias("nearby"))
     paired = nearby.join(F.broadcast(anchors), "least")
