@@ -123,6 +123,17 @@ def test_toxic_documents_are_found_in_held_out_rows(spark, odd):
         assert toxicity.score_toxicity(docs, *toxicity.learn(sample, labels.where("false"))).count() == 2
 
 
+@pytest.mark.parametrize("max_rows", [100, 2000])
+def test_toxic_words_are_learned_from_few_labels(spark, max_rows):
+    # The texts and the insult in them are made up for the test. One document in 16 has a label.
+    docs = spark.createDataFrame([(i, f"plain words {'grumbkin' if i % 40 == 0 else 'meadow'} and more") for i in range(8000)], "doc_id long, text string")
+    labels = docs.where("doc_id % 80 < 5").select("doc_id", (F.col("doc_id") % 40 == 0).cast("int").alias("toxic"))
+    terms, weights = toxicity.learn(docs, labels, max_rows=max_rows)
+    assert any(t.startswith("grum") for t in terms)
+    scores = toxicity.score_toxicity(docs, terms, weights)
+    assert scores.where("(score > 0.5) != (doc_id % 40 = 0)").count() == 0
+
+
 def test_url_parts_and_rules(spark):
     # URLs made up for the test.
     expected = {

@@ -21,6 +21,8 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 #: A term has a voter for each of these numbers of occurrences.
 LEVELS = (1, 2, 4)
+#: Distinct marks that a task counts before it passes them on, which bounds its memory.
+MAX_MARKS = 500_000
 
 #: Common English insults, voters beside the mined terms.
 INSULTS = (
@@ -78,16 +80,23 @@ def count_voters(terms: list[str]) -> int:
 
 
 def _count_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's texts each mark occurs, and in how many toxic ones."""
+    """In how many of a task's texts each mark occurs, and in how many toxic ones. A mark may come more than once, with a part of each number."""
     every, bad = Counter(), Counter()
+
+    def counted() -> pa.RecordBatch:
+        words = list(every)
+        return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([every[w] for w in words], pa.int64()), pa.array([bad[w] for w in words], pa.int64())], names=["mark", "n", "bad"])
+
     for batch in batches:
         for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             marks = marks_of(text).keys()
             every.update(marks)
             if toxic:
                 bad.update(marks)
-    words = list(every)
-    yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([every[w] for w in words], pa.int64()), pa.array([bad[w] for w in words], pa.int64())], names=["mark", "n", "bad"])
+            if len(every) > MAX_MARKS:
+                yield counted()
+                every.clear(), bad.clear()
+    yield counted()
 
 
 def mine_terms(labelled: DataFrame, n_terms: int) -> list[str]:
@@ -149,17 +158,21 @@ def fit_linear(features: np.ndarray, chance: np.ndarray, ridge: float = 0.05, st
 
 
 def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, n_terms: int = 100) -> tuple[list[str], np.ndarray]:
-    """The lexicon terms and the classifier's weights, from a sample of about ``max_rows`` of ``docs``.
+    """The lexicon terms, from all labelled ``docs``, and the classifier's weights, from a sample of about ``max_rows``.
 
-    ``labels`` (``doc_id``, ``toxic`` 0, 1 or null) covers some of them.
-    Which rows are taken depends on their doc_id alone.
+    ``labels`` (``doc_id``, ``toxic`` 0, 1 or null) covers some of ``docs``.
+    The sample has labelled rows first, and others only if those are too few.
+    Which of them are taken depends on their doc_id alone.
     """
-    total = docs.count()
-    share = min(1.0, max_rows / max(total, 1))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).select("doc_id", "text")
-    known = labels.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
-    rows = sample.join(known, "doc_id", "left")
-    terms = mine_terms(rows.where("toxic is not null"), n_terms)
+    docs = docs.select("doc_id", "text")
+    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
+    labelled = docs.join(known, "doc_id")
+    terms = mine_terms(labelled, n_terms)
+    n_labelled = labelled.count()
+    n_others = docs.count() - n_labelled
+    of_labelled, of_others = min(1.0, max_rows / max(n_labelled, 1)), min(1.0, max(max_rows - n_labelled, 0) / max(n_others, 1))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
+    rows = docs.where(place < max(of_labelled, of_others)).join(known, "doc_id", "left").where(place < F.when(F.col("toxic").isNull(), of_others).otherwise(of_labelled))
     terms += [w for w in INSULTS if w not in terms]
     votes = voters_of(terms)
     ask = F.arrow_udf(lambda texts: pa.array([votes(x) for x in texts.to_pylist()], pa.list_(pa.int32())), "array<int>")
