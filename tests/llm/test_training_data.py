@@ -33,7 +33,7 @@ def test_elias_fano_round_trip(steps):
 @pytest.mark.parametrize("file", [WORDS, BYTES])
 def test_token_blocks_round_trip(spark, odd, file):
     # Rows made up for the test: null and empty texts, repeated ids, odd white space and a special token's name.
-    made = [(5, "Two  words\u00a0and\u2003spaces\x1chere\x85end"), (5, None), (None, "no id"), (9, ""), (7, "<|endoftext|> it's 'tis \u0130 \u0065\u0301 \u0301x \n\u0301"), (8, "x" * 5000)]
+    made = [(5, "Two  words\u00a0and\u2003spaces\x1chere\x85end"), (5, None), (None, "no id"), (9, ""), (7, "<|endoftext|> it's 'tis \u0130 \u0065\u0301 \u0301x \n\u0301"), (8, "x" * 5000), (6, "End. <|ENDOFTEXT|> A<|endoftext|>B, <|StartOfText|>.")]
     texts = spark.createDataFrame(made, "doc_id long, text string")
     docs = texts.union(spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").where("doc_id > 800")).repartition(5)
     path = tempfile.mkdtemp() + "/blocks"

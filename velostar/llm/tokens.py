@@ -11,6 +11,7 @@ commits and reads them in any store.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -77,8 +78,8 @@ class EliasFano:
 
 
 def split_words(texts: pa.Array) -> pa.ListArray:
-    """Texts cut at spaces, line ends, and before a full stop or comma that ends a word; A-Z lower-cased."""
-    parted = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])([ \n]|$)", r"\1 \2\3")
+    """Texts cut at spaces, line ends, and before a full stop or comma that ends a word in a-z."""
+    parted = pc.replace_substring_regex(texts, r"([a-z])([.,])([ \n]|$)", r"\1 \2\3")
     return pc.split_pattern(pc.replace_substring(parted, "\n", " "), " ")
 
 
@@ -93,8 +94,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
+        self.added = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         probe = "Two words, again\nand  AGAIN 12. 'Tis so.\nIt's, well."
-        whole, *words = self._encode([probe, *split_words(pa.array([probe])).flatten().to_pylist()])
+        whole, *words = self._encode([probe, *self._words(pa.array([probe])).flatten().to_pylist()])
         self.by_word = whole == sum(words, [])
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self._forget()
@@ -103,6 +105,17 @@ class WordEncoder:
         self.known: dict[str, int] = {}
         self.ids, self.ends = array("HI"[self.id_bytes == 4]), array("q", [0])
 
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        """The texts' words with A-Z lower-cased, so that fewer are distinct.
+
+        Texts with the name of an added token in any case stay as they are: the
+        tokenizer may look for that name before it lower-cases.
+        """
+        lower = pc.ascii_lower(texts)
+        if self.added and pc.any(named := pc.match_substring_regex(texts, self.added, ignore_case=True)).as_py():
+            lower = pc.if_else(named, texts, lower)
+        return split_words(lower)
+
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -112,7 +125,7 @@ class WordEncoder:
         if not self.by_word:
             found = self._encode(texts.to_pylist())
             return np.fromiter((i for x in found for i in x), kind), np.fromiter(map(len, found), np.int64, len(found))
-        words = split_words(texts)
+        words = self._words(texts)
         coded = pc.dictionary_encode(words.flatten())
         distinct = coded.dictionary.to_pylist()
         if len(self.known) + len(distinct) > MAX_WORDS:
