@@ -106,6 +106,13 @@ def test_mixing_meets_its_targets(spark):
 
     _, weights = words(mixing.mix(docs, entropy=1.2))
     assert -sum(w * math.log(w) for w in weights.values() if w) == pytest.approx(1.2, abs=0.001)
+    for budget in (None, 8000):  # the corpus's own entropy is about 0.7
+        uneven = mixing.mix(docs, entropy=0.6, budget=budget)
+        _, weights = words(uneven)
+        assert -sum(w * math.log(w) for w in weights.values() if w) == pytest.approx(0.6, abs=0.001)
+        assert budget or uneven.select("doc_id").distinct().count() == docs.count()
+    with pytest.raises(ValueError):
+        mixing.mix(docs.where("source = 'small'").union(docs.where("source = 'small'").withColumn("source", F.lit("same"))), entropy=0.5)
     read, _ = words(mixing.mix(docs, max_repeats=1.0, budget=8000))
     assert sum(read.values()) == pytest.approx(8000, rel=0.03)
     assert mixing.mix(docs.where("false"), max_repeats=2.0).count() == 0

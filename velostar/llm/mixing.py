@@ -1,7 +1,7 @@
 """Mixing of sources to target weights.
 
 Source weights are token shares raised to an exponent: 1 keeps the corpus as it
-is, 0 makes all sources equal. Bisection finds the exponent that meets a target.
+is, 0 makes all sources equal, and over 1 favours large ones. Bisection finds the exponent that meets a target.
 Each source then fills its budget with whole passes over its blocks, each pass
 in a new order, and the first blocks of one more pass.
 """
@@ -41,22 +41,26 @@ def exponent_for_repetition(least: float, most: float, max_repeats: float) -> fl
     return high
 
 
-def exponent_for_entropy(sources: DataFrame, target: float) -> float:
-    """The exponent from 0 to 1 whose weights have the ``target`` entropy in nats, or the nearer end.
+def exponent_for_entropy(sources: DataFrame, most: float, target: float) -> float:
+    """The exponent whose weights have the ``target`` entropy in nats, or 0 if none have so much.
 
-    ``sources`` has a row for each source with its token ``share``. Each job
-    tries several exponents, so that few are needed.
+    ``sources`` has a row for each source with its token ``share``, ``most`` at
+    the largest. Each job tries several exponents, so that few are needed. The
+    first one doubles them from 1 to find an upper end. Sources of equal size
+    stay equal, so if several are the largest, a target below theirs is an error.
     """
-    low, high = 0.0, 1.0
-    for _ in range(6):
-        tried = [low + (high - low) * (i + 1) / (TRIALS + 1) for i in range(TRIALS)]
-        powers = [F.pow("share", F.lit(a)) for a in tried]
+    low, high = 0.0, math.inf
+    for _ in range(7):
+        tried = [2.0**i if high == math.inf else low + (high - low) * (i + 1) / (TRIALS + 1) for i in range(TRIALS)]
+        powers = [F.pow(F.col("share") / F.lit(most), F.lit(a)) for a in tried]
         sums = sources.where("share > 0").agg(*(f for p in powers for f in (F.sum(p), F.sum(p * F.log(p))))).first()
         if sums[0] is None:
             return 1.0
         entropies = [math.log(sums[2 * i]) - sums[2 * i + 1] / sums[2 * i] for i in range(TRIALS)]
-        enough = [a for a, e in zip(tried, entropies) if e >= target]  # entropy falls as the exponent grows
+        enough = [a for a, e in zip(tried, entropies) if e > target]  # entropy falls as the exponent grows
         low, high = (max(enough) if enough else low), min([a for a in tried if a not in enough], default=high)
+        if high == math.inf:
+            raise ValueError(f"No weights of these sources have an entropy of {target}; the least is {entropies[-1]}")
     return (low + high) / 2
 
 
@@ -76,10 +80,11 @@ def source_plan(docs: DataFrame, max_repeats: float | None, entropy: float | Non
     total = sources.agg(F.sum("tokens")).first()[0] or 0
     shares = sources.withColumn("share", F.col("tokens") / F.lit(float(max(total, 1))))
     least, most = shares.where("share > 0").agg(F.min("share"), F.max("share")).first()
-    exponent = exponent_for_entropy(shares, entropy) if entropy is not None else exponent_for_repetition(least or 0.0, most or 0.0, max_repeats or 1.0)
-    powers = shares.withColumn("power", F.when(F.col("share") > 0, F.pow("share", F.lit(exponent))).otherwise(0.0))
+    exponent = exponent_for_entropy(shares, most or 1.0, entropy) if entropy is not None else exponent_for_repetition(least or 0.0, most or 0.0, max_repeats or 1.0)
+    powers = shares.withColumn("power", F.when(F.col("share") > 0, F.pow(F.col("share") / F.lit(most or 1.0), F.lit(exponent))).otherwise(0.0))
     norm = powers.agg(F.sum("power")).first()[0] or 1.0
-    enough = budget if budget is not None else total * norm * (most or 0.0) ** (1 - exponent)  # the largest source passes once
+    once = (most if exponent <= 1 else least) or 1.0  # the source with the fewest passes
+    enough = budget if budget is not None else total * norm * once / (once / (most or 1.0)) ** exponent
     epochs = F.when(F.col("tokens") > 0, F.round(F.col("power") / norm * enough / F.col("tokens"), 9)).otherwise(1.0)
     plan = powers.select("source", (F.col("power") / norm).alias("weight"), "tokens", epochs.alias("epochs")).withColumn("whole", F.floor("epochs").cast("int"))
 
@@ -97,7 +102,8 @@ def mix(docs: DataFrame, max_repeats: float | None = None, entropy: float | None
     Give either ``max_repeats``, how often a source may be repeated for one
     pass over the largest, or ``entropy`` of the weights in nats. ``budget`` is
     the number of words to fill; by default it is the least that reads every
-    document once. Rows sorted by ``position``, from 0 to 1, have nearly the
+    document once, which repeats large sources often if ``entropy`` is below the
+    corpus's own. Rows sorted by ``position``, from 0 to 1, have nearly the
     target weights in every stretch.
 
     Size is counted in words. A null source is a source of its own, and a
