@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.llm import chat, decontaminate, licences, lines, mixing, quality, simhash, tokens, toxicity, urls
+from velostar.llm import centroids, chat, decontaminate, licences, lines, mixing, quality, sharding, simhash, tokens, toxicity, urls
 from velostar.llm.common import stored, table
 from velostar.sources.store import scratch_folder
 
@@ -21,6 +21,10 @@ TOXIC_FROM = 0.7
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
+#: Eight shards in two regions of two racks, and a ninth that joins in a region of its own.
+SHARDS = [sharding.Shard(i, f"region{i // 4}", f"rack{i // 2}") for i in range(8)]
+ADDED_SHARD = sharding.Shard(8, "region2", "rack4")
+
 
 def digest(text: Column) -> Column:
     """Lowercase hex SHA-256 of a string's UTF-8 bytes."""
@@ -110,3 +114,21 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order in which to read the documents, small sources up to twice, for a more even mix of sources."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "source", "text")
     return mixing.mix(docs, max_repeats=MAX_REPEATS).drop("text")
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shard and place in it of each document by its doc_id, and the shard it moves to if one is added."""
+    docs, text = table(spark, sf_dir, "documents"), F.coalesce("text", F.lit("")).cast("binary")
+    placed = docs.select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"),
+        sharding.shard_of(F.col("doc_id"), SHARDS).alias("shard"), sharding.shard_of(F.col("doc_id"), [*SHARDS, ADDED_SHARD]).alias("grown_shard"),
+    )
+    return sharding.with_slots(placed).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster of each embedding, its distance to the centroid, and how tight its cluster and all clusters are."""
+    assigned, around = centroids.cluster_vectors(table(spark, sf_dir, "embeddings"))
+    inertia = F.lit(around.agg(F.sum("inertia")).first()[0]).cast("long").alias("inertia")
+    clusters = around.select("cluster", F.col("inertia").alias("cluster_inertia"), inertia, digest(F.array_join("centroid", ",")).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
