@@ -276,7 +276,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_trip_fact_plan_broadcasts_and_prunes(spark, sf01):
+@pytest.fixture
+def plans_as_written(monkeypatch):
+    """Jobs return the frame that they would store."""
+    monkeypatch.setattr(jobs, "_keep", lambda df, *_, **__: df)
+
+
+def test_trip_fact_plan_broadcasts_and_prunes(spark, sf01, plans_as_written):
     plan = _plan(jobs.fact_trip(spark, sf01))
     assert "BroadcastHashJoin" in plan
     assert "Python" not in plan
@@ -285,13 +291,13 @@ def test_trip_fact_plan_broadcasts_and_prunes(spark, sf01):
     assert all("EqualTo(dup_rank,1)" in s and "PushedFilters" in s for s in scans)
 
 
-def test_no_python_in_any_batch_plan(spark, sf001):
+def test_no_python_in_any_batch_plan(spark, sf001, plans_as_written):
     for job in (jobs.stg_trips_daily, jobs.dim_weather, jobs.station_daily_activity, jobs.dup_flag_audit,
                 jobs.daily_duration_quantiles_approx, jobs.city_daily_weather):
         assert "Python" not in _plan(job(spark, sf001))
 
 
-def test_station_latest_uses_hash_aggregation_on_trips(spark, sf001):
+def test_station_latest_uses_hash_aggregation_on_trips(spark, sf001, plans_as_written):
     plan = _plan(jobs.stg_stations(spark, sf001))
     above_scan = [line for line in plan.split("FileScan")[0].splitlines() if "Aggregate" in line]
     assert "HashAggregate" in above_scan[-1]

@@ -23,11 +23,6 @@ def high_water_mark(df: DataFrame, col: str, floor: str = FLOOR_TS) -> DataFrame
     )
 
 
-def mark_value(df: DataFrame, col: str, floor: str = FLOOR_TS) -> datetime:
-    """The high-water mark as a Python value (one scalar to the driver)."""
-    return high_water_mark(df, col, floor).first()[0]
-
-
 def rows_after(df: DataFrame, col: str, mark: datetime | str | Column) -> DataFrame:
     """Rows whose ``col`` is strictly greater than ``mark``; NULL never qualifies."""
     if isinstance(mark, Column):

@@ -5,22 +5,27 @@ Each job takes a session and the folder holding the Parquet tables
 and returns one DataFrame. Jobs that stamp build times take ``run_ts``;
 without it they use the session setting ``velostar.run_ts`` and otherwise
 the sources' high-water mark (the latest load time in either source), so a
-rebuild of unchanged sources reproduces identical tables.
+rebuild of unchanged sources reproduces identical tables. Jobs that build a
+dataset of the mart store it in its layer, under ``root`` or else in a new
+folder, and return the stored table.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.config import DEFAULT_CONFIG, MartConfig
+from velostar.functions.labels import dim_user_type_form
 from velostar.operators.incremental import FLOOR_TS, rows_after, upsert_by_key
+from velostar.operators.quality import first_copies
 from velostar.plans import analytics, calendar, checks, dimensions, facts, staging
-from velostar.plans.mart import build_mart, run_concurrently
+from velostar.plans.mart import build_mart, build_staging, run_concurrently
 from velostar.sources.readers import read_checked, read_trips, read_weather
-from velostar.sources.store import MART, Warehouse, checkpoint_root, new_run_id, scratch_folder, write_partitioned
+from velostar.sources.store import MART, STAGE, Warehouse, checkpoint_root, new_run_id, scratch_folder, write_partitioned
 from velostar import schemas
 
 RUN_TS_SETTING = "velostar.run_ts"
@@ -46,6 +51,13 @@ def weather(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_weather(spark, weather_path(source_dir))
 
 
+def latest_load(*sources: DataFrame) -> str:
+    """The latest ``load_ts`` in any of the sources, as text."""
+    marks = reduce(DataFrame.unionByName, [source.select("load_ts") for source in sources])
+    mark = marks.agg(F.max("load_ts").alias("m")).first()["m"]
+    return mark.isoformat(sep=" ") if mark is not None else FLOOR_TS
+
+
 def resolve_run_ts(spark: SparkSession, source_dir: str, run_ts: datetime | str | None = None) -> str:
     """The run time as ``yyyy-MM-dd HH:mm:ss[.ffffff]`` text."""
     if run_ts is not None:
@@ -53,9 +65,13 @@ def resolve_run_ts(spark: SparkSession, source_dir: str, run_ts: datetime | str
     configured = spark.conf.get(RUN_TS_SETTING, None)
     if configured:
         return configured
-    marks = trips(spark, source_dir).select("load_ts").unionByName(weather(spark, source_dir).select("load_ts"))
-    mark = marks.agg(F.max("load_ts").alias("m")).first()["m"]
-    return mark.isoformat(sep=" ") if mark is not None else FLOOR_TS
+    return latest_load(trips(spark, source_dir), weather(spark, source_dir))
+
+
+def _keep(df: DataFrame, layer: str, name: str, root: str | None, **layout) -> DataFrame:
+    """Store ``df`` as ``layer.name`` and return the stored table."""
+    spark = df.sparkSession
+    return Warehouse(spark, root or scratch_folder(spark, "mart")).replace(df, layer, name, **layout)
 
 
 # Staging datasets -----------------------------------------------------------
@@ -70,22 +86,28 @@ def read_weather_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return weather(spark, source_dir)
 
 
-def stg_trips(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+def stg_trips(
+    spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG, root: str | None = None
+) -> DataFrame:
     """Staged trips: first copies with distance and UTC and local source and build times."""
     ts = resolve_run_ts(spark, source_dir, run_ts)
-    return staging.stg_trips(trips(spark, source_dir), ts, cfg)
+    return _keep(staging.stg_trips(trips(spark, source_dir), ts, cfg), STAGE, "stg_trips", root)
 
 
-def stg_weather(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+def stg_weather(
+    spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG, root: str | None = None
+) -> DataFrame:
     """Staged weather: first copies with a condition label and UTC and local times."""
     ts = resolve_run_ts(spark, source_dir, run_ts)
-    return staging.stg_weather(weather(spark, source_dir), ts, cfg)
+    return _keep(staging.stg_weather(weather(spark, source_dir), ts, cfg), STAGE, "stg_weather", root)
 
 
-def stg_stations(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+def stg_stations(
+    spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG, root: str | None = None
+) -> DataFrame:
     """One row per station on valid first-copy trips, with its latest name and coordinates."""
     ts = resolve_run_ts(spark, source_dir, run_ts)
-    return staging.stg_stations(trips(spark, source_dir), ts, cfg)
+    return _keep(staging.stg_stations(trips(spark, source_dir), ts, cfg), STAGE, "stg_stations", root)
 
 
 def _daily(spark, source_dir, run_ts, cfg, corrected):
@@ -95,9 +117,11 @@ def _daily(spark, source_dir, run_ts, cfg, corrected):
     return ts, st, sw, staging.stg_trips_daily(st, sw, ts, cfg, corrected)
 
 
-def stg_trips_daily(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+def stg_trips_daily(
+    spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG, root: str | None = None
+) -> DataFrame:
     """Daily trip rollup beside that day's weather, one row per day and weather condition."""
-    return _daily(spark, source_dir, run_ts, cfg, False)[3]
+    return _keep(_daily(spark, source_dir, run_ts, cfg, False)[3], STAGE, "stg_trips_daily", root)
 
 
 def stg_trips_daily_corrected(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -105,10 +129,12 @@ def stg_trips_daily_corrected(spark: SparkSession, source_dir: str, run_ts=None,
     return _daily(spark, source_dir, run_ts, cfg, True)[3]
 
 
-def stg_trips_daily_weather(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+def stg_trips_daily_weather(
+    spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG, root: str | None = None
+) -> DataFrame:
     """Each daily trip row paired with every weather condition of its day, calendar days only."""
     ts, _, sw, daily = _daily(spark, source_dir, run_ts, cfg, False)
-    return staging.stg_trips_daily_weather(daily, sw, calendar.stg_date(spark, ts, cfg), ts, cfg)
+    return _keep(staging.stg_trips_daily_weather(daily, sw, calendar.stg_date(spark, ts, cfg), ts, cfg), STAGE, "stg_trips_daily_weather", root)
 
 
 def stg_trips_daily_weather_corrected(
@@ -134,10 +160,12 @@ def _stored_together(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return run_concurrently({name: (lambda df=df: _stored(df)) for name, df in frames.items()})
 
 
-def dim_station(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+def dim_station(
+    spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG, root: str | None = None
+) -> DataFrame:
     """Station dimension: hashed keys, latest attributes and an unknown member."""
     ts = resolve_run_ts(spark, source_dir, run_ts)
-    return dimensions.dim_station(spark, staging.stg_stations(trips(spark, source_dir), ts, cfg), ts, cfg)
+    return _keep(dimensions.dim_station(spark, staging.stg_stations(trips(spark, source_dir), ts, cfg), ts, cfg), MART, "dim_station", root)
 
 
 def dim_station_history(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -151,14 +179,18 @@ def _user_types(spark, source_dir, run_ts, cfg, corrected):
     return dimensions.dim_user_type(spark, staging.stg_trips(trips(spark, source_dir), ts, cfg), ts, cfg, corrected)
 
 
-def dim_user_type(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+def dim_user_type(
+    spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG, root: str | None = None
+) -> DataFrame:
     """Rider-type dimension: one hashed row per trimmed, case-sensitive rider type."""
-    return _user_types(spark, source_dir, run_ts, cfg, False)
+    return _keep(_user_types(spark, source_dir, run_ts, cfg, False), MART, "dim_user_type", root)
 
 
-def dim_user_type_corrected(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+def dim_user_type_corrected(
+    spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG, root: str | None = None
+) -> DataFrame:
     """Rider-type dimension in trimmed upper-case form, always with an UNKNOWN row."""
-    return _user_types(spark, source_dir, run_ts, cfg, True)
+    return _keep(_user_types(spark, source_dir, run_ts, cfg, True), MART, "dim_user_type_corrected", root)
 
 
 def _cities(spark, source_dir, run_ts, cfg, corrected):
@@ -166,31 +198,43 @@ def _cities(spark, source_dir, run_ts, cfg, corrected):
     return dimensions.dim_city(spark, staging.stg_weather(weather(spark, source_dir), ts, cfg), ts, cfg, corrected)
 
 
-def dim_city(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+def dim_city(
+    spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG, root: str | None = None
+) -> DataFrame:
     """City dimension: one row per distinct combination of city attributes, plus an unknown member."""
-    return _cities(spark, source_dir, run_ts, cfg, False)
+    return _keep(_cities(spark, source_dir, run_ts, cfg, False), MART, "dim_city", root)
 
 
-def dim_city_corrected(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+def dim_city_corrected(
+    spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG, root: str | None = None
+) -> DataFrame:
     """City dimension with exactly one row per city id (its latest attributes), plus an unknown member."""
-    return _cities(spark, source_dir, run_ts, cfg, True)
+    return _keep(_cities(spark, source_dir, run_ts, cfg, True), MART, "dim_city_corrected", root)
 
 
-def dim_weather(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+def dim_weather(
+    spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG, root: str | None = None
+) -> DataFrame:
     """Weather-kind dimension: the latest variant per id, main and description, plus an unknown member."""
     ts = resolve_run_ts(spark, source_dir, run_ts)
-    return dimensions.dim_weather(spark, staging.stg_weather(weather(spark, source_dir), ts, cfg), ts, cfg)
+    return _keep(dimensions.dim_weather(spark, staging.stg_weather(weather(spark, source_dir), ts, cfg), ts, cfg), MART, "dim_weather", root)
 
 
 def weather_id_latest_variant(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per weather id, the dimension variant loaded last and the number of variants."""
-    return dimensions.weather_latest_variant(dim_weather(spark, source_dir, run_ts, cfg))
+    ts = resolve_run_ts(spark, source_dir, run_ts)
+    return dimensions.weather_latest_variant(dimensions.dim_weather(spark, staging.stg_weather(weather(spark, source_dir), ts, cfg), ts, cfg))
 
 
 # Facts ----------------------------------------------------------------------
 
-def _keyed_trips(spark, source, ts, cfg, corrected):
-    """Staged trips of ``source`` with the stations and rider types that occur in them."""
+def _fact_layout() -> dict:
+    return {"partition_by": facts.fact_trip_layout(), "sort_by": facts.FACT_TRIP_SORT}
+
+
+def _trip_fact(spark, source_dir, run_ts, cfg, corrected):
+    ts = resolve_run_ts(spark, source_dir, run_ts)
+    source = trips(spark, source_dir)
     st = staging.stg_trips(source, ts, cfg)
     dims = _stored_together(
         {
@@ -198,24 +242,23 @@ def _keyed_trips(spark, source, ts, cfg, corrected):
             "dim_user_type": dimensions.dim_user_type(spark, st, ts, cfg, corrected),
         }
     )
-    return st, dims["dim_station"], dims["dim_user_type"]
-
+    return ts, st, dims["dim_station"], dims["dim_user_type"]
 
-def _trip_fact(spark, source_dir, run_ts, cfg, corrected):
-    ts = resolve_run_ts(spark, source_dir, run_ts)
-    return ts, *_keyed_trips(spark, trips(spark, source_dir), ts, cfg, corrected)
 
-
-def fact_trip(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+def fact_trip(
+    spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG, root: str | None = None
+) -> DataFrame:
     """Trip fact: date, station and rider-type keys and measures of every valid, unflagged first-copy trip."""
     ts, st, stations, user_types = _trip_fact(spark, source_dir, run_ts, cfg, False)
-    return facts.fact_trip(st, stations, user_types, ts, cfg, False)
+    return _keep(facts.fact_trip(st, stations, user_types, ts, cfg, False), MART, "fact_trip", root, **_fact_layout())
 
 
-def fact_trip_corrected(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+def fact_trip_corrected(
+    spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG, root: str | None = None
+) -> DataFrame:
     """Trip fact whose station and rider-type keys always resolve to a dimension row."""
     ts, st, stations, user_types = _trip_fact(spark, source_dir, run_ts, cfg, True)
-    return facts.fact_trip(st, stations, user_types, ts, cfg, True)
+    return _keep(facts.fact_trip(st, stations, user_types, ts, cfg, True), MART, "fact_trip_corrected", root, **_fact_layout())
 
 
 def _daily_fact(spark, source_dir, run_ts, cfg, corrected):
@@ -224,14 +267,18 @@ def _daily_fact(spark, source_dir, run_ts, cfg, corrected):
     return facts.fact_trips_daily(daily, weather_dim, ts, cfg, corrected)
 
 
-def fact_trips_daily(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+def fact_trips_daily(
+    spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG, root: str | None = None
+) -> DataFrame:
     """Daily trip fact: each daily trip-and-weather row with its weather dimension key."""
-    return _daily_fact(spark, source_dir, run_ts, cfg, False)
+    return _keep(_daily_fact(spark, source_dir, run_ts, cfg, False), MART, "fact_trips_daily", root)
 
 
-def fact_trips_daily_corrected(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+def fact_trips_daily_corrected(
+    spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG, root: str | None = None
+) -> DataFrame:
     """Daily trip fact with one row per trip day and a single weather key."""
-    return _daily_fact(spark, source_dir, run_ts, cfg, True)
+    return _keep(_daily_fact(spark, source_dir, run_ts, cfg, True), MART, "fact_trips_daily_corrected", root)
 
 
 def append_fact_trip(
@@ -240,21 +287,45 @@ def append_fact_trip(
     """Append to the stored trip fact at ``fact_path`` the trips loaded after its mark.
 
     The mark is the greatest ``src_load_ts_utc`` of the fact's complete loads
-    (1900-01-01 when it has none). Only trips above it are read: their keys are
-    hashes of their own stations and rider types, so the dimensions of these
-    trips give the same keys as those of all trips. Returns the appended rows,
-    read back from the fact; a rerun with the new mark appends nothing.
+    (1900-01-01 when it has none). Only trips above it are read. A station's key
+    is a hash of its id alone. A rider type's key depends on the forms that
+    occur in any trip, so these are kept beside the fact. Returns the appended
+    rows, read back from the fact; a rerun with the new mark appends nothing.
     """
     ts = resolve_run_ts(spark, source_dir, run_ts)
     mark = fact_mark(spark, fact_path)
     mark_text = mark.isoformat(sep=" ") if mark is not None else FLOOR_TS
-    source = rows_after(trips(spark, source_dir), "load_ts", mark_text)
-    st, stations, user_types = _keyed_trips(spark, source, ts, cfg, False)
-    rows = facts.fact_trip(st, stations, user_types, ts, cfg, False)
+    source = trips(spark, source_dir)
+    new = rows_after(source, "load_ts", mark_text)
+    st = staging.stg_trips(new, ts, cfg)
+    stations = _stored(dimensions.dim_station(spark, staging.stg_stations(new, ts, cfg), ts, cfg))
+    user_types = dimensions.dim_user_type(spark, known_user_types(source, fact_path, mark_text), ts, cfg)
+    rows = facts.fact_trip(st, stations, user_types, ts, cfg)
     store_fact_trip(rows, fact_path)
     return facts.trips_loaded_after(stored_fact(spark, fact_path, rows), mark_text)
 
 
+USER_TYPES_FOLDER = "_user_types"
+
+
+def known_user_types(source: DataFrame, fact_path: str, mark: str) -> DataFrame:
+    """The rider types of all first-copy trips, with those that are new added to the list beside the fact.
+
+    The first time, all trips are read for it. Later on, only those loaded
+    after ``mark`` are, and the few without a load time.
+    """
+    spark, folder = source.sparkSession, f"{fact_path.rstrip('/')}/{USER_TYPES_FOLDER}"
+    listed = Warehouse(spark, fact_path).exists(folder)
+    unread = source.where((F.col("load_ts") > F.lit(mark).cast("timestamp_ntz")) | F.col("load_ts").isNull()) if listed else source
+    found = first_copies(unread).select(dim_user_type_form("user_type").alias("user_type")).distinct()
+    if listed:
+        found = found.join(spark.read.schema("user_type string").parquet(folder), "user_type", "left_anti")
+    found = _stored(found)
+    if not listed or not found.isEmpty():
+        found.coalesce(1).write.mode("append").parquet(folder)
+    return spark.read.schema("user_type string").parquet(folder)
+
+
 # Complete loads are listed in a folder whose name the Parquet reader skips.
 LOADS_FOLDER = "_loads"
 
@@ -280,7 +351,7 @@ def store_fact_trip(rows: DataFrame, fact_path: str) -> None:
     """
     spark, load = rows.sparkSession, new_run_id()
     folder = f"{fact_path.rstrip('/')}/load={load}"
-    write_partitioned(rows, folder, "errorifexists", facts.fact_trip_layout(), facts.FACT_TRIP_SORT)
+    write_partitioned(rows, folder, "errorifexists", **_fact_layout())
     mark = spark.read.schema(rows.schema).parquet(folder).agg(F.max("src_load_ts_utc")).first()[0]
     entry = spark.createDataFrame([(load, mark)], "load string, mark timestamp_ntz")
     entry.coalesce(1).write.mode("append").parquet(f"{fact_path.rstrip('/')}/{LOADS_FOLDER}")
@@ -321,6 +392,26 @@ def mart_build_corrected(
     return build.summary(spark)
 
 
+def staging_layer_build(
+    spark: SparkSession, trips_table: str = "core.bike_trips", weather_table: str = "core.city_weather",
+    run_ts=None, cfg: MartConfig = DEFAULT_CONFIG, root: str | None = None,
+) -> DataFrame:
+    """Build the staging layer from two catalog tables and publish its five datasets in ``STAGE``.
+
+    Returns one row per dataset, as another session reads it by name: its
+    ``row_count`` and ``column_count``. A rerun replaces the five datasets only.
+    """
+    sources = read_trips(spark, trips_table), read_weather(spark, weather_table)
+    warehouse = Warehouse(spark, root or scratch_folder(spark, "staging"))
+    names = list(build_staging(*sources, warehouse, run_ts or latest_load(*sources), cfg))
+    published = {name: spark.table(f"{STAGE}.{name}") for name in names}
+    counts = [
+        df.agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("row_count"), F.lit(len(df.columns)).alias("column_count"))
+        for name, df in published.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def station_upsert(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG, root: str | None = None) -> DataFrame:
     """Merge a fresh station dimension into the stored one, written as a new version.
 
@@ -329,7 +420,8 @@ def station_upsert(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartC
     result is completely written.
     """
     existing = read_checked(spark, f"{source_dir.rstrip('/')}/station_loaded.parquet", schemas.STATION_DIM)
-    incoming = _stored(dim_station(spark, source_dir, run_ts, cfg))
+    ts = resolve_run_ts(spark, source_dir, run_ts)
+    incoming = _stored(dimensions.dim_station(spark, staging.stg_stations(trips(spark, source_dir), ts, cfg), ts, cfg))
     warehouse = Warehouse(spark, root or scratch_folder(spark, "stations"))
     return warehouse.replace(upsert_by_key(existing, incoming, ["station_id"]), MART, "dim_station")
 
@@ -518,12 +610,12 @@ def fiscal_quarter_trips(spark: SparkSession, source_dir: str, run_ts=None, cfg:
 
 def trips_by_weather_condition(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """Days, trips and trips per day under each day's dominant weather condition."""
-    return analytics.trips_by_weather_condition(stg_trips_daily_corrected(spark, source_dir, run_ts, cfg))
+    return analytics.trips_by_weather_condition(_daily(spark, source_dir, run_ts, cfg, True)[3])
 
 
 def temperature_demand_fit(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """Least-squares fit of daily trip counts on daily mean temperature."""
-    return analytics.temperature_demand_fit(stg_trips_daily_corrected(spark, source_dir, run_ts, cfg))
+    return analytics.temperature_demand_fit(_daily(spark, source_dir, run_ts, cfg, True)[3])
 
 
 def bike_daily_usage(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Build the whole star schema in dependency order.
 
-Staging datasets are published as views in ``STAGE``; the calendar is loaded
-incrementally; dimensions are stored in ``MART`` before the facts read them
-back, so the fact scans look up small stored tables instead of recomputing
-the dimension lineage. One run time stamps every audit column.
+Staging datasets are stored in ``STAGE``, where later sessions read them by
+name. The calendar is loaded incrementally. Dimensions are stored in ``MART``
+before the facts read them back. So each dataset is computed once, from the
+stored tables before it. One run time stamps every audit column.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ SUMMARY_SCHEMA = T.StructType(
 
 @dataclass
 class MartBuild:
-    """The datasets of one build, each a view or a stored table."""
+    """The stored datasets of one build."""
 
     datasets: dict[str, DataFrame] = field(default_factory=dict)
     layers: dict[str, str] = field(default_factory=dict)
@@ -70,6 +70,42 @@ def run_concurrently(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, Dat
         return {name: future.result() for name, future in futures.items()}
 
 
+def build_staging(
+    trips: DataFrame,
+    weather: DataFrame,
+    warehouse: Warehouse,
+    run_ts: datetime | str,
+    cfg: MartConfig = DEFAULT_CONFIG,
+    corrected: bool = False,
+) -> dict[str, DataFrame]:
+    """Store the five staging datasets in ``STAGE`` and return them by name.
+
+    The daily datasets are built from the stored trips and weather. Nothing
+    else in the layer is touched.
+    """
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        return warehouse.replace(df, STAGE, name)
+
+    warehouse.ensure_layers(STAGE)
+    staged = run_concurrently(
+        {
+            "stg_trips": lambda: keep("stg_trips", staging.stg_trips(trips, run_ts, cfg)),
+            "stg_weather": lambda: keep("stg_weather", staging.stg_weather(weather, run_ts, cfg)),
+            "stg_stations": lambda: keep("stg_stations", staging.stg_stations(trips, run_ts, cfg)),
+        }
+    )
+    staged["stg_trips_daily"] = keep(
+        "stg_trips_daily", staging.stg_trips_daily(staged["stg_trips"], staged["stg_weather"], run_ts, cfg, corrected)
+    )
+    days = calendar.stg_date(warehouse.spark, run_ts, cfg)
+    pairs_input = staging.daily_trips(staged["stg_trips"]) if corrected else staged["stg_trips_daily"]
+    staged["stg_trips_daily_weather"] = keep(
+        "stg_trips_daily_weather", staging.stg_trips_daily_weather(pairs_input, staged["stg_weather"], days, run_ts, cfg)
+    )
+    return staged
+
+
 def build_mart(
     spark: SparkSession,
     trips: DataFrame,
@@ -84,60 +120,34 @@ def build_mart(
     Corrected mode changes the daily staging datasets, the rider-type and
     city dimensions and both facts; the others are the same in both modes.
     """
-    out = MartBuild()
-
-    def view(name: str, df: DataFrame) -> DataFrame:
-        out.datasets[name] = warehouse.publish_view(df, STAGE, name)
-        out.layers[name] = STAGE
-        return out.datasets[name]
-
-    stg_trips = view("stg_trips", staging.stg_trips(trips, run_ts, cfg))
-    stg_weather = view("stg_weather", staging.stg_weather(weather, run_ts, cfg))
-    stg_stations = view("stg_stations", staging.stg_stations(trips, run_ts, cfg))
     warehouse.ensure_layers(STAGE, MART)
-
+    staged = build_staging(trips, weather, warehouse, run_ts, cfg, corrected)
     calendar_path = warehouse.table_folder(STAGE, "stg_date") + "/data"
 
+    def keep(name: str, df: DataFrame, **layout) -> DataFrame:
+        return warehouse.replace(df, MART, name, **layout)
+
     def load_calendar() -> DataFrame:
         calendar.extend_calendar(spark, calendar_path, run_ts, cfg)
-        return warehouse.replace(calendar.full_calendar(spark, calendar_path, cfg), MART, "dim_date")
+        warehouse.publish(calendar_path, calendar.calendar_schema(spark), STAGE, "stg_date")
+        return keep("dim_date", calendar.full_calendar(spark, calendar_path, cfg))
 
     dims = run_concurrently(
         {
             "dim_date": load_calendar,
-            "dim_station": lambda: warehouse.replace(dimensions.dim_station(spark, stg_stations, run_ts, cfg), MART, "dim_station"),
-            "dim_user_type": lambda: warehouse.replace(
-                dimensions.dim_user_type(spark, stg_trips, run_ts, cfg, corrected), MART, "dim_user_type"
-            ),
-            "dim_city": lambda: warehouse.replace(dimensions.dim_city(spark, stg_weather, run_ts, cfg, corrected), MART, "dim_city"),
-            "dim_weather": lambda: warehouse.replace(dimensions.dim_weather(spark, stg_weather, run_ts, cfg), MART, "dim_weather"),
+            "dim_station": lambda: keep("dim_station", dimensions.dim_station(spark, staged["stg_stations"], run_ts, cfg)),
+            "dim_user_type": lambda: keep("dim_user_type", dimensions.dim_user_type(spark, staged["stg_trips"], run_ts, cfg, corrected)),
+            "dim_city": lambda: keep("dim_city", dimensions.dim_city(spark, staged["stg_weather"], run_ts, cfg, corrected)),
+            "dim_weather": lambda: keep("dim_weather", dimensions.dim_weather(spark, staged["stg_weather"], run_ts, cfg)),
         }
     )
-    for name, df in dims.items():
-        out.datasets[name] = df
-        out.layers[name] = MART
-    out.datasets["stg_date"] = spark.read.schema(calendar.calendar_schema(spark)).parquet(calendar_path)
-    out.layers["stg_date"] = STAGE
-
-    daily = view("stg_trips_daily", staging.stg_trips_daily(stg_trips, stg_weather, run_ts, cfg, corrected))
-    pairs_input = staging.daily_trips(stg_trips) if corrected else daily
-    view("stg_trips_daily_weather", staging.stg_trips_daily_weather(pairs_input, stg_weather, dims["dim_date"], run_ts, cfg))
-
+    fact = facts.fact_trip(staged["stg_trips"], dims["dim_station"], dims["dim_user_type"], run_ts, cfg, corrected)
+    daily_fact = facts.fact_trips_daily(staged["stg_trips_daily"], dims["dim_weather"], run_ts, cfg, corrected)
     fact_tables = run_concurrently(
         {
-            "fact_trip": lambda: warehouse.replace(
-                facts.fact_trip(stg_trips, dims["dim_station"], dims["dim_user_type"], run_ts, cfg, corrected),
-                MART,
-                "fact_trip",
-                partition_by=facts.fact_trip_layout(),
-                sort_by=facts.FACT_TRIP_SORT,
-            ),
-            "fact_trips_daily": lambda: warehouse.replace(
-                facts.fact_trips_daily(daily, dims["dim_weather"], run_ts, cfg, corrected), MART, "fact_trips_daily"
-            ),
+            "fact_trip": lambda: keep("fact_trip", fact, partition_by=facts.fact_trip_layout(), sort_by=facts.FACT_TRIP_SORT),
+            "fact_trips_daily": lambda: keep("fact_trips_daily", daily_fact),
         }
     )
-    for name, df in fact_tables.items():
-        out.datasets[name] = df
-        out.layers[name] = MART
-    return out
+    staged["stg_date"] = spark.read.schema(calendar.calendar_schema(spark)).parquet(calendar_path)
+    return MartBuild(staged | dims | fact_tables, dict.fromkeys(staged, STAGE) | dict.fromkeys(dims | fact_tables, MART))

@@ -36,11 +36,6 @@ WEATHER_MEASURES = (
 FLAG_TAIL = ("row_hash", "dup_count", "is_duplicate", "dup_rank", "raw_record")
 
 
-def trip_distance(df: DataFrame) -> DataFrame:
-    """Add ``distance_km`` between the start and end coordinates."""
-    return df.withColumn("distance_km", haversine_km("start_lat", "start_lng", "end_lat", "end_lng"))
-
-
 def stg_trips(trips: DataFrame, run_ts: datetime | str, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """First-copy trips with distance and UTC and local source and build times.
 
@@ -61,11 +56,6 @@ def stg_trips(trips: DataFrame, run_ts: datetime | str, cfg: MartConfig = DEFAUL
     )
 
 
-def label_weather(weather: DataFrame, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add the four-way ``weather_condition`` label."""
-    return weather.withColumn("weather_condition", weather_condition(cfg.condition_rules, cfg.default_condition))
-
-
 def stg_weather(weather: DataFrame, run_ts: datetime | str, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """First-copy weather rows with a condition label and UTC and local times.
 

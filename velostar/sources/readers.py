@@ -1,15 +1,18 @@
 """Source readers that enforce a declared schema.
 
 Spark fills a declared column that a Parquet file lacks with NULLs. These
-readers instead compare each file's schema (read from the footer, no data scan)
-with the declaration and fail on a missing column or a different type, then
-project the declared columns in declared order.
+readers instead compare every file's footer with the declaration and fail on a
+missing column or a different type, then project the declared columns in
+declared order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -36,21 +39,45 @@ def check_schema(actual: T.StructType, declared: T.StructType, where: str) -> No
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
+def columns_of_files(spark: SparkSession, files: Sequence[str]) -> Iterator[set[str]]:
+    """Names of the columns that each Parquet file holds, from the files' footers.
+
+    ``files`` are addresses as Spark lists them, with spaces and other
+    characters encoded. Many footers are read at a time, without Spark jobs.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def columns(file: str) -> set[str]:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf))
+        try:
+            return {field.getName() for field in reader.getFooter().getFileMetaData().getSchema().getFields()}
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(32) as pool:
+        yield from pool.map(columns, files)
+
+
 def read_checked(spark: SparkSession, source: str, declared: T.StructType) -> DataFrame:
     """Exactly the declared columns of ``source``: a Parquet path, which has a slash, or a catalog table's name.
 
-    Every file's own schema is checked, since Spark would fill a column that
-    one of them lacks with NULLs. Each footer is read in a small Spark job of
-    its own, several at a time.
+    Every file is checked, since Spark would fill a column that one of them
+    lacks with NULLs. One Spark job compares the types of all files.
     """
     df = spark.read.parquet(source) if "/" in source else spark.table(source)
     check_schema(df.schema, declared, source)
     files = df.inputFiles()
     if len(files) > 1:
-        with ThreadPoolExecutor(16) as pool:
-            for file, schema in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
-                partitions = [f for f in df.schema.fields if f"/{f.name}=" in file]
-                check_schema(T.StructType([*schema.fields, *partitions]), declared, file)
+        folder = source if "/" in source else spark.sql(f"DESCRIBE TABLE EXTENDED {source}").where("col_name = 'Location'").first()["data_type"]
+        try:
+            check_schema(spark.read.option("mergeSchema", "true").parquet(folder).schema, declared, source)
+        except (PySparkException, Py4JJavaError) as error:
+            raise SchemaMismatch(f"{source}: files differ in the type of a column") from error
+        for file, columns in zip(files, columns_of_files(spark, files)):
+            missing = [f.name for f in declared.fields if f.name not in columns and f"/{f.name}=" not in file]
+            if missing:
+                raise SchemaMismatch(f"{file}: missing column {', '.join(missing)}")
     return df.select(*[df[f.name] for f in declared.fields])
 
 

@@ -1,10 +1,10 @@
-"""Layered storage of the mart: staging views and stored tables.
+"""Layered storage of the mart.
 
 Tables are never overwritten in place. ``replace`` writes a complete new
 version folder and only then points the catalog entry ``layer.name`` at it,
-so readers see either the old table or the whole new one. Old versions stay
-where they are for a retention job to remove; nothing here deletes files.
-Incremental tables (``append``) live in one fixed folder that only grows.
+so readers see either the old table or the whole new one. Later sessions with
+the same catalog read the tables by name. Old versions stay where they are for
+a retention job to remove; nothing here deletes files.
 
 The root should be shared storage visible to every executor. Jobs that are
 not given one use a folder under the session's ``spark.checkpoint.dir``.
@@ -18,6 +18,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import types as T
 
 STAGE = "STAGE"
 MART = "MART"
@@ -82,16 +83,16 @@ def write_partitioned(
 
 
 class Warehouse:
-    """Staging views and stored tables of one mart, under ``root``.
+    """Stored tables of one mart, under ``root``.
 
-    Layers are catalog databases (``STAGE``, ``MART``) located under the root.
+    Layers are catalog databases (``STAGE``, ``MART``), located under the root
+    of the first warehouse that uses them.
     """
 
     def __init__(self, spark: SparkSession, root: str, run_id: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_id = run_id or new_run_id()
-        self.layers: dict[str, str] = {}
         self._databases: set[str] = set()
 
     def _database(self, layer: str) -> str:
@@ -109,12 +110,6 @@ class Warehouse:
     def table_folder(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def publish_view(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Expose ``df`` by name without storing it; readers recompute it."""
-        df.createOrReplaceTempView(name)
-        self.layers[name] = layer
-        return self.spark.table(name)
-
     def replace(
         self,
         df: DataFrame,
@@ -130,46 +125,29 @@ class Warehouse:
         readers that filter on them prune whole folders. The returned frame
         has the columns of ``df`` only.
         """
-        db = self._database(layer)
         path = f"{self.table_folder(layer, name)}/v_{self.run_id}"
         if partition_by:
             stored = write_partitioned(df, path, "errorifexists", partition_by, sort_by)
         else:
             stored = df
             df.write.mode("errorifexists").parquet(path)
-        qualified = f"{db}.{name}"
-        if not self.spark.catalog.tableExists(qualified):
-            self.spark.catalog.createTable(qualified, path=path, source="parquet", schema=stored.schema)
-        elif (kind := self.spark.catalog.getTable(qualified).tableType) != "EXTERNAL":
-            raise RuntimeError(f"{qualified} is a {kind} table; refusing to replace its data")
-        elif self.spark.table(qualified).schema == stored.schema:
-            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-        else:  # a changed schema needs a new entry; the old version's files stay
-            self.spark.sql(f"DROP TABLE {qualified}")
-            self.spark.catalog.createTable(qualified, path=path, source="parquet", schema=stored.schema)
-        self.layers[name] = layer
+        self.publish(path, stored.schema, layer, name)
         return self.spark.read.schema(stored.schema).parquet(path).select(*df.columns)
 
-    def append(self, df: DataFrame, layer: str, name: str) -> None:
-        """Append ``df`` to the incremental table ``layer.name``."""
-        df.write.mode("append").parquet(f"{self.table_folder(layer, name)}/data")
-        self.layers[name] = layer
-
-    def incremental(self, layer: str, name: str, schema) -> DataFrame:
-        """The incremental table, or an empty frame of ``schema`` before its first load."""
-        path = f"{self.table_folder(layer, name)}/data"
-        if self.exists(path):
-            return self.spark.read.schema(schema).parquet(path)
-        return self.spark.createDataFrame([], schema)
+    def publish(self, path: str, schema: T.StructType, layer: str, name: str) -> None:
+        """Point the table ``layer.name`` at the Parquet files under ``path``."""
+        qualified = f"{self._database(layer)}.{name}"
+        if self.spark.catalog.tableExists(qualified):
+            if (kind := self.spark.catalog.getTable(qualified).tableType) != "EXTERNAL":
+                raise RuntimeError(f"{qualified} is a {kind} table; refusing to replace its data")
+            if self.spark.table(qualified).schema == schema:
+                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+                return
+            self.spark.sql(f"DROP TABLE {qualified}")  # a changed schema needs a new entry; the old version's files stay
+        self.spark.catalog.createTable(qualified, path=path, source="parquet", schema=schema)
 
     def exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hpath)
-
-    def table(self, layer: str, name: str) -> DataFrame:
-        """The current version of a stored table or a published view."""
-        if self.layers.get(name) == layer and self.spark.catalog.tableExists(name):
-            return self.spark.table(name)
-        return self.spark.table(f"{layer.lower()}.{name}")

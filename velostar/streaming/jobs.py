@@ -27,6 +27,7 @@ from velostar.functions.labels import weather_condition
 from velostar.functions.timezones import to_local
 from velostar.operators.quality import eligible_trips, first_copies, valid_rows
 from velostar.operators.stacking import stack_station_roles
+from velostar.plans import dimensions, staging
 from velostar.plans import jobs as batch_jobs
 from velostar.plans.facts import trip_fact_rows
 from velostar.sources.store import scratch_folder
@@ -250,9 +251,10 @@ def stream_station_latest_run(spark: SparkSession, source_dir: str) -> DataFrame
 def stream_fact_trip_run(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """Build the two dimensions from the whole trip table, store them, then stream the fact."""
     output, checkpoint = _folders(spark, "stream_fact_trip")
+    ts, trips = batch_jobs.resolve_run_ts(spark, source_dir, run_ts), batch_jobs.trips(spark, source_dir)
     dims = {
-        "dim_station": batch_jobs.dim_station(spark, source_dir, run_ts, cfg),
-        "dim_user_type": batch_jobs.dim_user_type_corrected(spark, source_dir, run_ts, cfg),
+        "dim_station": dimensions.dim_station(spark, staging.stg_stations(trips, ts, cfg), ts, cfg),
+        "dim_user_type": dimensions.dim_user_type(spark, staging.stg_trips(trips, ts, cfg), ts, cfg, corrected=True),
     }
     stored = []
     for name, dim in dims.items():  # files of this run alone; the mart's tables stay as they are
