@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("bike_trips", "city_weather", "calendar_loaded", "station_loaded")
+TABLES = ("bike_trips", "city_weather", "calendar_loaded", "station_loaded", "station_counts")
 
 
 def duck_rows(source_dir: str, sql: str, run_ts: str | None = None):

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same
-from velostar.plans import jobs
+from velostar.plans import jobs, reports, timelines
 from velostar.plans.sql import reference_sql
 
 JOBS = {
@@ -65,6 +65,11 @@ JOBS = {
     "dim_station_history": jobs.dim_station_history,
     "hourly_station_occupancy": jobs.hourly_station_occupancy,
     "bike_relocations": jobs.bike_relocations,
+    "trip_start_weather": timelines.trip_start_weather,
+    "station_stock_alerts": timelines.station_stock_alerts,
+    "peak_bikes_in_use": timelines.peak_bikes_in_use,
+    "trip_report": reports.trip_report,
+    "trip_subtotals": reports.trip_subtotals,
 }
 
 
@@ -96,7 +101,7 @@ def _with_hot_group(table: pa.Table, eligible, repeats: int, flagged: int) -> pa
 def hot_group(tmp_path_factory, sf001):
     """The sf0.001 tables with one trip and one weather row copied until they hold over a third of their table."""
     folder = tmp_path_factory.mktemp("hot_group")
-    for name in ("calendar_loaded", "station_loaded"):
+    for name in ("calendar_loaded", "station_loaded", "station_counts"):
         shutil.copyfile(os.path.join(sf001, f"{name}.parquet"), folder / f"{name}.parquet")
     # Made-up skew for the test: 500 copies of one real trip row (half exact repeats, half
     # flagged duplicates) and 200 exact repeats of one real weather row.

@@ -25,7 +25,7 @@ from velostar.operators.quality import first_copies
 from velostar.plans import analytics, calendar, checks, dimensions, facts, staging
 from velostar.plans.mart import build_mart, build_staging, run_concurrently
 from velostar.sources.readers import read_checked, read_trips, read_weather
-from velostar.sources.store import MART, STAGE, Warehouse, checkpoint_root, new_run_id, scratch_folder, write_partitioned
+from velostar.sources.store import MART, STAGE, Warehouse, new_run_id, scratch_folder, stored, write_partitioned
 from velostar import schemas
 
 RUN_TS_SETTING = "velostar.run_ts"
@@ -149,15 +149,9 @@ def stg_trips_daily_weather_corrected(
 
 # Dimensions -----------------------------------------------------------------
 
-def _stored(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small intermediate so that sizing it is cheap."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _stored_together(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Checkpoint independent small intermediates as concurrent Spark jobs."""
-    return run_concurrently({name: (lambda df=df: _stored(df)) for name, df in frames.items()})
+    return run_concurrently({name: (lambda df=df: stored(df)) for name, df in frames.items()})
 
 
 def dim_station(
@@ -263,7 +257,7 @@ def fact_trip_corrected(
 
 def _daily_fact(spark, source_dir, run_ts, cfg, corrected):
     ts, _, sw, daily = _daily(spark, source_dir, run_ts, cfg, corrected)
-    weather_dim = _stored(dimensions.dim_weather(spark, sw, ts, cfg))
+    weather_dim = stored(dimensions.dim_weather(spark, sw, ts, cfg))
     return facts.fact_trips_daily(daily, weather_dim, ts, cfg, corrected)
 
 
@@ -298,7 +292,7 @@ def append_fact_trip(
     source = trips(spark, source_dir)
     new = rows_after(source, "load_ts", mark_text)
     st = staging.stg_trips(new, ts, cfg)
-    stations = _stored(dimensions.dim_station(spark, staging.stg_stations(new, ts, cfg), ts, cfg))
+    stations = stored(dimensions.dim_station(spark, staging.stg_stations(new, ts, cfg), ts, cfg))
     user_types = dimensions.dim_user_type(spark, known_user_types(source, fact_path, mark_text), ts, cfg)
     rows = facts.fact_trip(st, stations, user_types, ts, cfg)
     store_fact_trip(rows, fact_path)
@@ -320,7 +314,7 @@ def known_user_types(source: DataFrame, fact_path: str, mark: str) -> DataFrame:
     found = first_copies(unread).select(dim_user_type_form("user_type").alias("user_type")).distinct()
     if listed:
         found = found.join(spark.read.schema("user_type string").parquet(folder), "user_type", "left_anti")
-    found = _stored(found)
+    found = stored(found)
     if not listed or not found.isEmpty():
         found.coalesce(1).write.mode("append").parquet(folder)
     return spark.read.schema("user_type string").parquet(folder)
@@ -421,7 +415,7 @@ def station_upsert(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartC
     """
     existing = read_checked(spark, f"{source_dir.rstrip('/')}/station_loaded.parquet", schemas.STATION_DIM)
     ts = resolve_run_ts(spark, source_dir, run_ts)
-    incoming = _stored(dimensions.dim_station(spark, staging.stg_stations(trips(spark, source_dir), ts, cfg), ts, cfg))
+    incoming = stored(dimensions.dim_station(spark, staging.stg_stations(trips(spark, source_dir), ts, cfg), ts, cfg))
     warehouse = Warehouse(spark, root or scratch_folder(spark, "stations"))
     return warehouse.replace(upsert_by_key(existing, incoming, ["station_id"]), MART, "dim_station")
 
@@ -599,13 +593,13 @@ def city_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_user_type_mix(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """Monthly trips per normalised rider type, with each type's share of the month."""
     days = calendar.stg_date(spark, FLOOR_TS, cfg)
-    return analytics.monthly_user_type_mix(trips(spark, source_dir), _stored(days), cfg.max_broadcast_rows)
+    return analytics.monthly_user_type_mix(trips(spark, source_dir), stored(days), cfg.max_broadcast_rows)
 
 
 def fiscal_quarter_trips(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """Trips, distance and mean duration per April-based fiscal quarter."""
     days = calendar.stg_date(spark, FLOOR_TS, cfg)
-    return analytics.fiscal_quarter_trips(staging.stg_trips(trips(spark, source_dir), FLOOR_TS, cfg), _stored(days), cfg.max_broadcast_rows)
+    return analytics.fiscal_quarter_trips(staging.stg_trips(trips(spark, source_dir), FLOOR_TS, cfg), stored(days), cfg.max_broadcast_rows)
 
 
 def trips_by_weather_condition(spark: SparkSession, source_dir: str, run_ts=None, cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:

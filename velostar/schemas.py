@@ -59,3 +59,5 @@ STATION_DIM = _schema(
     "src_load_ts_utc timestamp_ntz, src_load_ts_nz timestamp_ntz, "
     "dim_load_ts_utc timestamp_ntz, dim_load_ts_nz timestamp_ntz"
 )
+
+STATION_COUNTS = _schema("count_id bigint, station_id bigint, counted_at timestamp_ntz, bikes_present int, dock_count int")

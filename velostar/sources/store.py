@@ -45,6 +45,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept under the checkpoint root, so that sizing it and reading it again are cheap."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_run_id() -> str:
     """A sortable id, unique per run: wall-clock time plus a random suffix."""
     now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
