@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ def upsert_by_key(existing: DataFrame, incoming: DataFrame, keys: Sequence[str])
     """One row per key: the incoming row where the key is incoming, else the existing row.
 
     The existing rows not replaced are kept unchanged; ``incoming`` should hold
-    each key once.
+    each key once. A NULL key is a key like any other.
     """
-    kept = existing.join(incoming.select(*keys).distinct(), list(keys), "left_anti").select(*existing.columns)
+    same = reduce(Column.__and__, [F.col(f"e.{k}").eqNullSafe(F.col(f"i.{k}")) for k in keys])
+    kept = existing.alias("e").join(incoming.select(*keys).distinct().alias("i"), same, "left_anti").select(*existing.columns)
     return kept.unionByName(incoming.select(*existing.columns))

@@ -122,7 +122,13 @@ def stg_trips_daily(
     giving exactly one row per trip day. A day without weather keeps one row
     with NULL weather columns.
     """
-    td = daily_trips(staged_trips)
+    return with_day_weather(daily_trips(staged_trips), staged_weather, run_ts, cfg, corrected)
+
+
+def with_day_weather(
+    td: DataFrame, staged_weather: DataFrame, run_ts: datetime | str, cfg: MartConfig = DEFAULT_CONFIG, corrected: bool = False
+) -> DataFrame:
+    """The daily trip rollup ``td`` beside the weather of its days."""
     valid_weather = valid_rows(staged_weather)
     wd = day_weather_summary(valid_weather) if corrected else weather_by_day(valid_weather)
     wd = wd.select(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from velostar import schemas
+from velostar.sources.store import table_location
 
 
 class SchemaMismatch(ValueError):
@@ -69,7 +70,7 @@ def read_checked(spark: SparkSession, source: str, declared: T.StructType) -> Da
     check_schema(df.schema, declared, source)
     files = df.inputFiles()
     if len(files) > 1:
-        folder = source if "/" in source else spark.sql(f"DESCRIBE TABLE EXTENDED {source}").where("col_name = 'Location'").first()["data_type"]
+        folder = source if "/" in source else table_location(spark, source)
         try:
             check_schema(spark.read.option("mergeSchema", "true").parquet(folder).schema, declared, source)
         except (PySparkException, Py4JJavaError) as error:

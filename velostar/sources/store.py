@@ -51,6 +51,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder or file that holds the data of a catalog table."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+
+
 def new_run_id() -> str:
     """A sortable id, unique per run: wall-clock time plus a random suffix."""
     now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
