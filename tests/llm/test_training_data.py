@@ -141,6 +141,18 @@ def test_toxic_words_are_learned_from_few_labels(spark, max_rows):
     assert scores.where("(score > 0.5) != (doc_id % 40 = 0)").count() == 0
 
 
+def test_unlabelled_documents_are_judged_by_the_voters_at_any_number_of_labels(spark):
+    # Made-up texts: 30,000 labelled and 30,000 others, one in ten of each with an insult made up for the test.
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, "what a grumbkin").otherwise("a quiet meadow").alias("text"))
+    labels = docs.where("doc_id % 4 < 2").select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    chosen = toxicity.sample(docs, labels, 20_000, 5_000).select("text", "toxic").collect()
+    known, others = [r for r in chosen if r["toxic"] is not None], [r for r in chosen if r["toxic"] is None]
+    assert abs(len(known) - 20_000) < 1_000 and abs(len(others) - 5_000) < 500
+    votes = np.array([["grumbkin" in r["text"]] for r in chosen], np.float32)
+    chance = toxicity.label_model(votes, np.array([np.nan if r["toxic"] is None else r["toxic"] for r in chosen]))
+    assert all((p > 0.5) == ("grumbkin" in r["text"]) and 0 < p < 1 for p, r in zip(chance, chosen) if r["toxic"] is None)
+
+
 def test_url_parts_and_rules(spark):
     # URLs made up for the test.
     expected = {

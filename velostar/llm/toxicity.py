@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velostar.llm.common import stored
+
 _WORD = re.compile(r"[^\W\d_]+")
 
 #: A term has a voter for each of these numbers of occurrences.
@@ -157,26 +159,39 @@ def fit_linear(features: np.ndarray, chance: np.ndarray, ridge: float = 0.05, st
     return weights
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, n_terms: int = 100) -> tuple[list[str], np.ndarray]:
-    """The lexicon terms, from all labelled ``docs``, and the classifier's weights, from a sample of about ``max_rows``.
+def sample(docs: DataFrame, labels: DataFrame, max_labels: int, max_others: int) -> DataFrame:
+    """About ``max_labels`` labelled and ``max_others`` other documents: ``doc_id``, ``place``, ``text``, ``toxic`` (null if unknown).
 
-    ``labels`` (``doc_id``, ``toxic`` 0, 1 or null) covers some of ``docs``.
-    The sample has labelled rows first, and others only if those are too few.
-    Which of them are taken depends on their doc_id alone.
+    ``place``, from 0 to 1, depends on the doc_id alone, and documents with the
+    lowest ones are taken. They are chosen by their ids, which are few enough to
+    be sent to where the texts are, so no text is shuffled.
     """
-    docs = docs.select("doc_id", "text")
-    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
-    labelled = docs.join(known, "doc_id")
-    terms = mine_terms(labelled, n_terms)
-    n_labelled = labelled.count()
-    n_others = docs.count() - n_labelled
-    of_labelled, of_others = min(1.0, max_rows / max(n_labelled, 1)), min(1.0, max(max_rows - n_labelled, 0) / max(n_others, 1))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
-    rows = docs.where(place < max(of_labelled, of_others)).join(known, "doc_id", "left").where(place < F.when(F.col("toxic").isNull(), of_others).otherwise(of_labelled))
+    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
+    n_known = known.count()
+    share = lambda most, n: min(1.0, most / max(n, 1))
+    labelled = known.where(place < share(max_labels, n_known))
+    others = docs.select("doc_id").where(place < share(max_others, docs.count() - n_known)).distinct().join(known, "doc_id", "left_anti")
+    chosen = stored(labelled.unionByName(others.withColumn("toxic", F.lit(None).cast("double"))))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("place", place)
+
+
+def learn(docs: DataFrame, labels: DataFrame, max_labels: int = 100_000, max_rows: int = 20_000, n_terms: int = 100) -> tuple[list[str], np.ndarray]:
+    """The lexicon terms, from about ``max_labels`` labelled ``docs``, and the classifier's weights, from about ``max_rows`` documents.
+
+    ``labels`` (``doc_id``, ``toxic`` 0, 1 or null) covers some of ``docs``. At
+    any size about half of the ``max_rows`` documents have no label, as far as
+    there are such, and learn it from the voters.
+    """
+    half = max_rows // 2
+    rows = sample(docs, labels, max_labels, half)
+    terms = mine_terms(rows.where("toxic is not null"), n_terms)
     terms += [w for w in INSULTS if w not in terms]
     votes = voters_of(terms)
     ask = F.arrow_udf(lambda texts: pa.array([votes(x) for x in texts.to_pylist()], pa.list_(pa.int32())), "array<int>")
-    found = rows.select(ask("text"), "toxic").collect()
+    n_labelled, last = rows.where("toxic is not null").agg(F.count("*"), F.max("place")).first()
+    few = (last or 0.0) * min(1.0, half / max(n_labelled, 1))
+    found = rows.where(F.col("toxic").isNull() | (F.col("place") <= few)).select(ask("text"), "toxic").collect()
     matrix = np.zeros((len(found), count_voters(terms)), np.float32)
     for row, (hits, _) in zip(matrix, found):
         row[hits] = 1
