@@ -1,5 +1,9 @@
 """The corpus pipeline from documents to token blocks."""
 
+from collections import Counter
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from velostar.llm import queries
 
@@ -21,6 +25,20 @@ def test_each_stage_keeps_its_promise(spark, odd):
     assert results["source_mixing"].count() == results["token_output"].count()
 
 
+def test_other_columns_pass_unchanged_and_sources_stay_mixed(spark, odd):
+    # The columns are made up for the test; operators use such names for their results.
+    given = spark.read.parquet(f"{odd}/documents.parquet").where("doc_id is not null").dropDuplicates(["doc_id"])
+    docs = before = given.select("*", F.lit(-5).alias("n_words"), F.lit(-6).alias("Weight"), F.col("doc_id").alias("a.b"), F.lit("x").alias("Row"), F.lit(0).alias("Position")).checkpoint()
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, odd).checkpoint()
+        assert docs.schema.names == before.schema.names and docs.count() > 0 and docs.exceptAll(before.union(before)).count() == 0
+    sources = {r["doc_id"]: r["source"] for r in docs.collect()}
+    index = corpus_pipeline.token_output(spark, docs, odd).orderBy("start").collect()
+    changes = sum(sources[a["doc_id"]] != sources[b["doc_id"]] for a, b in zip(index, index[1:]))
+    by_chance = 1 - sum((n / len(index)) ** 2 for n in Counter(sources[r["doc_id"]] for r in index).values())
+    assert changes > 0.8 * by_chance * len(index)
+
+
 def test_an_empty_corpus_passes_through(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet").where("false")
     for _, stage in corpus_pipeline.STAGES:

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from velostar.llm.common import MAX_BROADCAST, SPACE, column, fresh, stored
 from velostar.operators.lookups import bounded_broadcast
 
-#: Blocks that each source is dealt into; a budget is met to within half a block.
+#: Blocks that each source is dealt into at least; a budget is met to within half a block.
 BLOCKS = 256
+#: Bytes of text that a block of the largest source holds at most, about, so that a long corpus stays mixed throughout.
+BLOCK_BYTES = 64 << 20
 #: Exponents tried in one job while bisecting for an entropy.
 TRIALS = 16
 
@@ -64,8 +66,13 @@ def exponent_for_entropy(sources: DataFrame, most: float, target: float) -> floa
     return (low + high) / 2
 
 
-def _block(docs: DataFrame) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(BLOCKS))
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
+
+
+def count_blocks(docs: DataFrame) -> int:
+    """Blocks for each source, so many that none is over ``BLOCK_BYTES`` by much."""
+    return max(BLOCKS, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES)
 
 
 def _turn(source: Column, epoch: Column, block: Column) -> Column:
@@ -73,9 +80,9 @@ def _turn(source: Column, epoch: Column, block: Column) -> Column:
     return F.pmod(F.xxhash64(source, epoch, block), F.lit(1 << 40)) / float(1 << 40)
 
 
-def source_plan(docs: DataFrame, max_repeats: float | None, entropy: float | None, budget: int | None) -> DataFrame:
+def source_plan(docs: DataFrame, n_blocks: int, max_repeats: float | None, entropy: float | None, budget: int | None) -> DataFrame:
     """Per source: its ``weight``, number of passes ``epochs``, full passes ``whole``, and the last block's turn ``cut`` of the pass begun."""
-    blocks = stored(docs.groupBy("source", _block(docs).alias("block")).agg(F.sum(count_words(F.col("text"))).alias("tokens")))
+    blocks = stored(docs.groupBy("source", _block(n_blocks).alias("block")).agg(F.sum(count_words(F.col("text"))).alias("tokens")))
     sources = blocks.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     total = sources.agg(F.sum("tokens")).first()[0] or 0
     shares = sources.withColumn("share", F.col("tokens") / F.lit(float(max(total, 1))))
@@ -110,11 +117,12 @@ def mix(docs: DataFrame, max_repeats: float | None = None, entropy: float | None
     source without words is passed once. Repeated rows are dealt alike. Input
     columns of the result's names are replaced.
     """
-    plan = bounded_broadcast(stored(source_plan(docs, max_repeats, entropy, budget)), MAX_BROADCAST)
+    n_blocks = count_blocks(docs)
+    plan = bounded_broadcast(stored(source_plan(docs, n_blocks, max_repeats, entropy, budget)), MAX_BROADCAST)
     at, epoch = fresh(docs.columns, "plan"), fresh([*docs.columns, "plan"], "turn")
     packed = plan.select(F.struct("*").alias(at))
     joined = docs.join(packed, docs["source"].eqNullSafe(packed[at]["source"]))
-    turn = lambda e: _turn(F.col("source"), e, _block(docs))
+    turn = lambda e: _turn(F.col("source"), e, _block(n_blocks))
     started = turn(column(at)["whole"]) <= column(at)["cut"]
     passes = F.filter(F.sequence(F.lit(0), column(at)["whole"]), lambda e: (e < column(at)["whole"]) | started)
     results = {

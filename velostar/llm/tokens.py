@@ -187,16 +187,18 @@ def _write_blocks(file: str, end_id: int, block_ids: int):
     return run
 
 
-def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, block_ids: int = 1 << 20) -> None:
-    """Encode every text and write the ids to a new table at ``path``, in ascending doc_id order.
+def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, block_ids: int = 1 << 20, by_doc_id: bool = True) -> None:
+    """Encode every text and write the ids to a new table at ``path``, in ascending doc_id order or as the rows come.
 
     ``end_id`` closes each document. Null texts are empty, null doc_ids come
     first, and rows that share a doc_id stand together in any order. A block
     ends with the documents that bring it to ``block_ids`` ids. The tokenizer
     file must lie at the same path on every worker.
     """
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.select("doc_id", "text").repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select("doc_id", "text")
+    if by_doc_id:
+        shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ordered = ordered.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(_write_blocks(tokenizer_file, end_id, block_ids), BLOCKS).write.option("compression", "zstd").parquet(path)
 
 
