@@ -11,8 +11,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import normalise
+from tests.compare import assert_same, normalise
 from velostar.plans import analytics, jobs, staging
+from velostar.plans.sql import reference_sql
+from velostar.streaming import hourly
 from velostar.streaming import jobs as streams
 
 CHUNKS = 6
@@ -126,6 +128,23 @@ def test_fact_stream_matches_corrected_fact(spark, sf01, landing, tmp_path):
     _same(final, batch)
 
 
+def test_hours_close_and_late_trips_are_counted_apart(spark, sf01, landing, tmp_path):
+    source, folder = landing
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    expected = reference_sql("stream_hourly_trips")
+
+    def run():
+        return hourly.stream_hourly_trips(spark, folder, out, ckpt, max_files_per_trigger=1)
+
+    _, final, again = _waves(run, source, folder)
+    assert_same(final, sf01, expected)
+    assert_same(again, sf01, expected)
+    assert_same(hourly.stream_hourly_trips(spark, folder, f"{out}-once", f"{ckpt}-once"), sf01, expected)  # one batch
+    assert spark.read.schema(hourly.APART).parquet(f"{out}/apart").where("late").count() == final.agg({"late_trips": "sum"}).first()[0] > 0
+    open_hours = spark.read.format("statestore").load(f"{ckpt}/hours").count()
+    assert 0 < open_hours < 0.5 * final.count()
+
+
 def test_weather_staging_single_file(spark, sf01, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     source = os.path.join(sf01, "city_weather.parquet")
