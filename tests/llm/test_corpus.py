@@ -201,6 +201,18 @@ def test_licences_are_found(spark):
     assert found[100] == {"MIT"} and not {101, 102, 103, 104, 105} & found.keys()
 
 
+def test_similar_licences_are_told_apart(spark):
+    filler = " ".join(f"filler{i}" for i in range(200))
+    texts = {name: licences.TEMPLATES[name] for name in ("GPL", "LGPL", "AGPL", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "MIT", "ISC")}
+    rows = [(name, f"{filler} {text.replace('version 3', version)} {filler}") for name, text in texts.items() for version in ("version 3", "version 2.1")]
+    rows.append(("GPL LGPL", f"{texts['GPL']} {filler} {texts['LGPL']}"))
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = defaultdict(set)
+    for r in licences.licence_matches(docs).collect():
+        found[r["doc_id"]].add(r["licence"])
+    assert [found[i] for i in range(len(rows))] == [set(names.split()) for names, _ in rows]
+
+
 def test_short_templates_are_found_within_texts(spark):
     filler = " ".join(f"filler{i}" for i in range(300))
     texts = [f"{filler}\nPublic domain. {filler}", "public DOMAIN", f"{filler} CC0", "domain public", "public", "all rights", None]

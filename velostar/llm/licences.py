@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.llm.common import bind
+from velostar.llm.common import bind, stored
 
 SHINGLE = 5
 #: Shingles in a template chunk at most. Document windows are twice as long as the chunk.
@@ -42,6 +42,14 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
         "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
     ),
+    "LGPL": (
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    ),
+    "AGPL": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
         "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
@@ -90,9 +98,18 @@ def minima(hashes: Column) -> Column:
 
 
 def template_chunks(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
-    """Chunks of the templates: ``licence``, ``words`` in a shingle, all its ``shingles``, chunk ``start``, ``length`` and ``minima``."""
+    """Chunks of the templates: ``licence``, ``words`` in a shingle, all its ``shingles``, chunk ``start``, ``length`` and ``minima``.
+
+    ``rivals`` has the shingles of each template that shares half of this one's,
+    as texts that hold this template may rather be that one.
+    """
     bodies, body = spark.createDataFrame(list(templates.items()), "licence string, body string"), F.col("body")
     whole = bodies.select("licence", F.least(F.size(words_of(body)), F.lit(SHINGLE)).alias("words"), shingle_hashes(body, [SHINGLE])[0].alias("shingles"))
+    whole = stored(whole)
+    parts = whole.select("licence", F.size(F.array_distinct("shingles")).alias("n"), F.explode(F.array_distinct("shingles")).alias("shingle"))
+    other = whole.select(F.col("licence").alias("rival"), "shingles", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    alike = parts.join(other, "shingle").where("licence != rival").groupBy("licence", "rival", "n", "shingles").count().where("2 * count >= n")
+    whole = whole.join(alike.groupBy("licence").agg(F.collect_list("shingles").alias("rivals")), "licence", "left")
     cut = whole.select("*", F.explode(F.sequence(F.lit(0), F.greatest(F.size("shingles") - 1, F.lit(0)), F.lit(CHUNK))).alias("start"))
     chunk = F.slice("shingles", F.col("start") + 1, F.lit(CHUNK))
     return cut.where(F.size("shingles") > 0).select("*", F.size(chunk).alias("length"), minima(chunk).alias("minima"))
@@ -105,7 +122,8 @@ def licence_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> D
     about one and a half times its length. ``containment`` is the largest such
     share, and ``at`` the first shingle (from 0) of the first window that found
     it. A template of fewer than five words is one shingle, and is compared with
-    the text's shingles of as many words.
+    the text's shingles of as many words. Where a similar template has a larger
+    share of its shingles in the same stretch, only that one is reported there.
     Texts without a licence, null and empty ones among them, have no row.
     Rows that share a doc_id, or have none, count as one document. Other columns
     don't matter.
@@ -133,8 +151,10 @@ def licence_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> D
     shared = F.exists(F.zip_with(minima(part(at, 2 * F.col("length"))), "minima", lambda a, b: a == b), lambda same: same)
     size = F.size("shingles")
     around = part(at - F.col("start") - F.floor(size / 4).cast("int"), size + F.floor(size / 2).cast("int") + 2 * F.col("length"))
-    held = F.size(F.array_intersect(around, "shingles")) / F.size(F.array_distinct("shingles"))
+    held = lambda shingles: F.size(F.array_intersect("around", shingles)) / F.size(F.array_distinct(shingles))
+    better = F.exists(F.coalesce("rivals", F.array().cast("array<array<bigint>>")), lambda rival: held(rival) > F.col("containment"))
     return (
-        windows.where(shared).select("doc_id", "licence", held.alias("containment"), at.alias("at")).where(F.col("containment") >= MIN_CONTAINMENT)
+        windows.where(shared).select("doc_id", "licence", "shingles", "rivals", around.alias("around"), at.alias("at"))
+        .withColumn("containment", held(F.col("shingles"))).where(F.col("containment") >= MIN_CONTAINMENT).where(~better)
         .groupBy("doc_id", "licence").agg(F.max("containment").alias("containment"), F.min("at").alias("at"))
     )
