@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ class MartBuild:
         return spark.createDataFrame([rows[name] for name in BUILD_ORDER], SUMMARY_SCHEMA)
 
 
-def run_concurrently(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+def run_concurrently(tasks: dict[str, Callable[[], Any]]) -> dict[str, Any]:
     """Run independent writes as concurrent Spark jobs and return their results.
 
     Each task is small next to the cluster, so running them side by side
@@ -70,6 +71,28 @@ def run_concurrently(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, Dat
         return {name: future.result() for name, future in futures.items()}
 
 
+def store_copies(trips: DataFrame, weather: DataFrame, warehouse: Warehouse, run_ts: datetime | str, cfg: MartConfig) -> dict[str, DataFrame]:
+    """Store the staging datasets that come straight from the sources: trips, weather and stations."""
+    return run_concurrently(
+        {
+            "stg_trips": lambda: warehouse.replace(staging.stg_trips(trips, run_ts, cfg), STAGE, "stg_trips"),
+            "stg_weather": lambda: warehouse.replace(staging.stg_weather(weather, run_ts, cfg), STAGE, "stg_weather"),
+            "stg_stations": lambda: warehouse.replace(staging.stg_stations(trips, run_ts, cfg), STAGE, "stg_stations"),
+        }
+    )
+
+
+def store_days(staged: dict[str, DataFrame], warehouse: Warehouse, run_ts: datetime | str, cfg: MartConfig, corrected: bool) -> dict[str, DataFrame]:
+    """Store the two daily staging datasets, built from the stored trips and weather."""
+    daily = warehouse.replace(
+        staging.stg_trips_daily(staged["stg_trips"], staged["stg_weather"], run_ts, cfg, corrected), STAGE, "stg_trips_daily"
+    )
+    days = calendar.stg_date(warehouse.spark, run_ts, cfg)
+    pairs_input = staging.daily_trips(staged["stg_trips"]) if corrected else daily
+    pairs = staging.stg_trips_daily_weather(pairs_input, staged["stg_weather"], days, run_ts, cfg)
+    return {"stg_trips_daily": daily, "stg_trips_daily_weather": warehouse.replace(pairs, STAGE, "stg_trips_daily_weather")}
+
+
 def build_staging(
     trips: DataFrame,
     weather: DataFrame,
@@ -78,32 +101,10 @@ def build_staging(
     cfg: MartConfig = DEFAULT_CONFIG,
     corrected: bool = False,
 ) -> dict[str, DataFrame]:
-    """Store the five staging datasets in ``STAGE`` and return them by name.
-
-    The daily datasets are built from the stored trips and weather. Nothing
-    else in the layer is touched.
-    """
-
-    def keep(name: str, df: DataFrame) -> DataFrame:
-        return warehouse.replace(df, STAGE, name)
-
+    """Store the five staging datasets in ``STAGE`` and return them by name. Nothing else in the layer is touched."""
     warehouse.ensure_layers(STAGE)
-    staged = run_concurrently(
-        {
-            "stg_trips": lambda: keep("stg_trips", staging.stg_trips(trips, run_ts, cfg)),
-            "stg_weather": lambda: keep("stg_weather", staging.stg_weather(weather, run_ts, cfg)),
-            "stg_stations": lambda: keep("stg_stations", staging.stg_stations(trips, run_ts, cfg)),
-        }
-    )
-    staged["stg_trips_daily"] = keep(
-        "stg_trips_daily", staging.stg_trips_daily(staged["stg_trips"], staged["stg_weather"], run_ts, cfg, corrected)
-    )
-    days = calendar.stg_date(warehouse.spark, run_ts, cfg)
-    pairs_input = staging.daily_trips(staged["stg_trips"]) if corrected else staged["stg_trips_daily"]
-    staged["stg_trips_daily_weather"] = keep(
-        "stg_trips_daily_weather", staging.stg_trips_daily_weather(pairs_input, staged["stg_weather"], days, run_ts, cfg)
-    )
-    return staged
+    staged = store_copies(trips, weather, warehouse, run_ts, cfg)
+    return staged | store_days(staged, warehouse, run_ts, cfg, corrected)
 
 
 def build_mart(
@@ -119,9 +120,9 @@ def build_mart(
 
     Corrected mode changes the daily staging datasets, the rider-type and
     city dimensions and both facts; the others are the same in both modes.
+    Datasets that do not read each other are written side by side.
     """
     warehouse.ensure_layers(STAGE, MART)
-    staged = build_staging(trips, weather, warehouse, run_ts, cfg, corrected)
     calendar_path = warehouse.table_folder(STAGE, "stg_date") + "/data"
 
     def keep(name: str, df: DataFrame, **layout) -> DataFrame:
@@ -132,15 +133,19 @@ def build_mart(
         warehouse.publish(calendar_path, calendar.calendar_schema(spark), STAGE, "stg_date")
         return keep("dim_date", calendar.full_calendar(spark, calendar_path, cfg))
 
+    first = run_concurrently({"copies": lambda: store_copies(trips, weather, warehouse, run_ts, cfg), "dim_date": load_calendar})
+    staged = first["copies"]
     dims = run_concurrently(
         {
-            "dim_date": load_calendar,
+            "days": lambda: store_days(staged, warehouse, run_ts, cfg, corrected),
             "dim_station": lambda: keep("dim_station", dimensions.dim_station(spark, staged["stg_stations"], run_ts, cfg)),
             "dim_user_type": lambda: keep("dim_user_type", dimensions.dim_user_type(spark, staged["stg_trips"], run_ts, cfg, corrected)),
             "dim_city": lambda: keep("dim_city", dimensions.dim_city(spark, staged["stg_weather"], run_ts, cfg, corrected)),
             "dim_weather": lambda: keep("dim_weather", dimensions.dim_weather(spark, staged["stg_weather"], run_ts, cfg)),
         }
     )
+    staged |= dims.pop("days")
+    dims["dim_date"] = first["dim_date"]
     fact = facts.fact_trip(staged["stg_trips"], dims["dim_station"], dims["dim_user_type"], run_ts, cfg, corrected)
     daily_fact = facts.fact_trips_daily(staged["stg_trips_daily"], dims["dim_weather"], run_ts, cfg, corrected)
     fact_tables = run_concurrently(
